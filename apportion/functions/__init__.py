@@ -1,0 +1,23 @@
+"""Column-expression helpers: missing-value rules, rounding and planar geometry."""
+
+from apportion.functions.columns import (
+    as_text,
+    choose,
+    half_even_share,
+    keys_match,
+    label,
+    positive,
+    strict_sum,
+    strict_window_sum,
+)
+
+__all__ = [
+    "as_text",
+    "choose",
+    "half_even_share",
+    "keys_match",
+    "label",
+    "positive",
+    "strict_sum",
+    "strict_window_sum",
+]
