@@ -62,6 +62,7 @@ class Prepared:
     pieces: DataFrame      # one row per (block, raw keys) with block figures
     blocks: DataFrame      # inhabited blocks in scope; measures named POP, HHP, ...
     frame: DataFrame       # blocks left-joined to pieces
+    profile: DataFrame     # one row per block: blocks with parcel rows, units, pieces
 
 
 # --- blocks ------------------------------------------------------------------
@@ -115,7 +116,8 @@ def prepare(inputs: Inputs, s: Settings, *, years=None) -> Prepared:
               else year_blocks(inputs.estimates, s))
     blocks = run_blocks(blocks, inputs.aoi_blocks, s)
     frame = blocks.join(piece_rows, "GEOID10", "left")
-    return Prepared(s, prcl, units, pu, piece_rows, blocks, frame)
+    profile = blocks.join(P.block_summary(piece_rows), "GEOID10", "left")
+    return Prepared(s, prcl, units, pu, piece_rows, blocks, frame, profile)
 
 
 # --- block classes -----------------------------------------------------------
@@ -302,6 +304,7 @@ def resolve_household(prep: Prepared, lookup: DataFrame | None) -> DataFrame:
         P.PARCEL_ROWS, P.BLOCK_UNITS, P.N_PIECES,
         ratio.alias("rxHHpop"),
         single_row.alias("_single_row"),
+        F.col(LK + s.key_names[1]).alias("lookup_code"),
     )
 
 
