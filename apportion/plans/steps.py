@@ -9,12 +9,13 @@ full run computes at that point.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apportion.config import MEASURES, NOT_AVAILABLE, settings_for
-from apportion.functions.columns import as_text, half_even_share, label
+from apportion.config import MEASURES, settings_for
+from apportion.functions.columns import half_even_share
 from apportion.operators import prepare as P
+from apportion.operators.group_quarters import choose_gq_pieces
 from apportion.plans import allocation as A
 from apportion.sources.tables import (
     AOI_BLOCKS,
@@ -286,28 +287,12 @@ def allocate_gq_pop(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pick_gq_piece(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Mark one candidate piece per split group-quarters block.
+    """Mark one candidate piece per split group-quarters block, honouring hand picks.
 
-    A hand pick (gqyes = 1) naming a candidate wins; otherwise a candidate in the
-    zone of one of the block's centroid lookup rows; otherwise the first
-    candidate by keys.  The flags come from joins with distinct pick and centroid
-    keys, so candidate rows are not multiplied, and one window per block ranks
-    them; candidates per block are few.
+    A hand pick naming a candidate wins, then a candidate in the zone of one of
+    the block's centroid lookup rows, then the first candidate by keys.
     """
     s = settings_for(6, YEAR)
-    a = _allocation(spark, tables_dir)
-    cand = A.gq_candidates(a)
-    keys = ["GEOID10", *s.report_names]
-    picks = (read_table(spark, tables_dir, "gq_picks").where(F.col("gqyes") == 1)
-             .select(*keys).distinct().withColumn("_hand", F.lit(1)))
-    lk = read_table(spark, tables_dir, CENTROID_ZONES).select(
-        "GEOID10",
-        *[label(as_text(src), NOT_AVAILABLE).alias("b" + dst) for src, dst in s.zone_keys],
-    ).distinct().withColumn("_centroid", F.lit(1))
-    ranked = cand.join(picks, keys, "left").join(lk, keys, "left")
-    order = Window.partitionBy("GEOID10").orderBy(
-        F.desc_nulls_last("_hand"), F.desc_nulls_last("_centroid"), *[F.asc(k) for k in s.report_names])
-    return ranked.select(
-        "GEOID10", *s.report_names, "GQ2010",
-        F.when(F.row_number().over(order) == 1, F.lit(1)).otherwise(F.lit(0)).alias("gqyes"),
-    )
+    cand = A.gq_candidates(_allocation(spark, tables_dir))
+    return choose_gq_pieces(cand, read_table(spark, tables_dir, "gq_picks"),
+                            read_table(spark, tables_dir, CENTROID_ZONES), s)
