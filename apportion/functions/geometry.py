@@ -48,6 +48,17 @@ def contains_sql(px: str, py: str, rings: str) -> str:
     return f"(({crossings_sql(px, py, rings)}) % 2 = 1)"
 
 
+def contains_edges_sql(px: str, py: str, edges: str, var: str = "e") -> str:
+    """SQL: point inside the polygon whose edges (ax, ay, bx, by) are given.
+
+    Summing crossings over the edges of all rings has the parity of the
+    even-odd rule, so one flat edge array serves holes and separate shells.
+    """
+    cross = (f"(({var}.bx - {var}.ax) * ({py} - {var}.ay) - ({px} - {var}.ax) * ({var}.by - {var}.ay))")
+    return (f"(size(filter({edges}, {var} -> (({var}.ay > {py}) <> ({var}.by > {py})) "
+            f"AND (CASE WHEN {var}.by > {var}.ay THEN {cross} > 0 ELSE {cross} < 0 END))) % 2 = 1)")
+
+
 def contains(px: str, py: str, rings: str) -> Column:
     """Column: point (px, py) inside polygon ``rings``; null coordinates give null."""
     return F.expr(contains_sql(px, py, rings))
@@ -64,6 +75,29 @@ def bbox(rings: str) -> dict[str, Column]:
     }
 
 
+def ring_boxes_sql(rings: str) -> str:
+    """SQL: bounding box of every ring, as structs (minx, miny, maxx, maxy)."""
+    return (f"transform({rings}, r -> named_struct("
+            f"'minx', array_min(transform(r, p -> p.x)), 'miny', array_min(transform(r, p -> p.y)), "
+            f"'maxx', array_max(transform(r, p -> p.x)), 'maxy', array_max(transform(r, p -> p.y))))")
+
+
+def box_cells_sql(boxes: str, cell: float) -> str:
+    """SQL: distinct grid cells (gx, gy) covered by any of the boxes."""
+    return (
+        f"array_distinct(flatten(transform({boxes}, rb -> flatten(transform("
+        f"sequence(CAST(floor(rb.minx / {cell}) AS BIGINT), CAST(floor(rb.maxx / {cell}) AS BIGINT)), "
+        f"cx -> transform(sequence(CAST(floor(rb.miny / {cell}) AS BIGINT), "
+        f"CAST(floor(rb.maxy / {cell}) AS BIGINT)), cy -> named_struct('gx', cx, 'gy', cy)))))))"
+    )
+
+
+def in_some_box_sql(px: str, py: str, boxes: str) -> str:
+    """SQL: the point lies in the closed box of at least one ring."""
+    return (f"exists({boxes}, rb -> {px} >= rb.minx AND {px} <= rb.maxx "
+            f"AND {py} >= rb.miny AND {py} <= rb.maxy)")
+
+
 def cell_range(lo: str, hi: str, cell: float) -> Column:
     """Grid cell indices covered by [lo, hi] along one axis."""
     return F.expr(f"sequence(CAST(floor({lo} / {cell}) AS BIGINT), CAST(floor({hi} / {cell}) AS BIGINT))")
@@ -108,27 +142,24 @@ def segments_touch_sql(e: str, f: str) -> str:
     )
 
 
-def closed_regions_meet(a: str, b: str) -> Column:
-    """Column: the closed regions of polygons ``a`` and ``b`` share a point.
+def closed_regions_meet(a_edges: str, b_edges: str) -> Column:
+    """Column: the closed regions of two polygons, given as edge arrays, share a point.
 
     Either two boundary edges share a point, or, with disjoint boundaries, a
     vertex of one lies inside the other (so one region holds the other).  A
     polygon lying wholly in the other's hole fails both tests.
     """
-    edges_meet = (f"exists({edges_sql(a)}, e -> exists({edges_sql(b)}, f -> "
-                  f"{segments_touch_sql('e', 'f')}))")
-    a_in_b = contains_sql(f"{a}[0][0].x", f"{a}[0][0].y", b)
-    b_in_a = contains_sql(f"{b}[0][0].x", f"{b}[0][0].y", a)
+    edges_meet = f"exists({a_edges}, e -> exists({b_edges}, f -> {segments_touch_sql('e', 'f')}))"
+    a_in_b = contains_edges_sql(f"{a_edges}[0].ax", f"{a_edges}[0].ay", b_edges, "g")
+    b_in_a = contains_edges_sql(f"{b_edges}[0].ax", f"{b_edges}[0].ay", a_edges, "h")
     return F.expr(f"({edges_meet}) OR {a_in_b} OR {b_in_a}")
 
 
-def area_centroid(rings: str) -> Column:
-    """Column struct(area, cx, cy) of the region inside an odd number of rings.
+def ring_moments(rings: str) -> Column:
+    """Column array of struct(a, mx, my, hole) per ring: signed area, first moments, hole flag.
 
-    Each ring's signed shoelace area and first moments are taken relative to the
-    polygon's first vertex (for precision).  A ring nested in an odd number of
-    the polygon's other rings is a hole and subtracts; separate shells add.  The
-    result does not depend on the direction in which rings are drawn.
+    Moments are taken relative to the polygon's first vertex, for precision.  A
+    ring nested in an odd number of the polygon's other rings is a hole.
     """
     x0, y0 = f"{rings}[0][0].x", f"{rings}[0][0].y"
     terms = (
@@ -139,19 +170,26 @@ def area_centroid(rings: str) -> Column:
     cross = "(t.x1 * t.y2 - t.x2 * t.y1)"
     depth = (f"size(filter(sequence(0, size({rings}) - 1), j -> j <> i AND "
              f"({crossings_sql('r[0].x', 'r[0].y', f'array({rings}[j])', tag='d')}) % 2 = 1))")
-    per_ring = (
+    return F.expr(
         f"transform({rings}, (r, i) -> named_struct("
         f"'a', aggregate({terms}, 0D, (acc, t) -> acc + {cross}) / 2, "
         f"'mx', aggregate({terms}, 0D, (acc, t) -> acc + (t.x1 + t.x2) * {cross}) / 6, "
         f"'my', aggregate({terms}, 0D, (acc, t) -> acc + (t.y1 + t.y2) * {cross}) / 6, "
-        f"'hole', {depth} % 2 = 1))"
+        f"'hole', CASE WHEN size({rings}) > 1 THEN {depth} % 2 = 1 ELSE false END))"
     )
-    # weight of a ring: +|a| for shells, -|a| for holes; moments scaled alike
+
+
+def region_from_moments(moments: str, rings: str) -> Column:
+    """Column struct(area, cx, cy) of the region from ``ring_moments``.
+
+    Shells add their absolute area and holes subtract it, whatever the drawing
+    direction; moments follow the same signs.
+    """
+    x0, y0 = f"{rings}[0][0].x", f"{rings}[0][0].y"
     w = "(CASE WHEN q.hole THEN -1D ELSE 1D END)"
     s = "(CASE WHEN q.a < 0 THEN -1D ELSE 1D END)"
-    area = f"aggregate(rings_q, 0D, (acc, q) -> acc + {w} * abs(q.a))"
-    mx = f"aggregate(rings_q, 0D, (acc, q) -> acc + {w} * {s} * q.mx)"
-    my = f"aggregate(rings_q, 0D, (acc, q) -> acc + {w} * {s} * q.my)"
-    body = (f"named_struct('area', abs({area}), 'cx', {mx} / ({area}) + {x0}, "
-            f"'cy', {my} / ({area}) + {y0})")
-    return F.expr(body.replace("rings_q", per_ring))
+    area = f"aggregate({moments}, 0D, (acc, q) -> acc + {w} * abs(q.a))"
+    mx = f"aggregate({moments}, 0D, (acc, q) -> acc + {w} * {s} * q.mx)"
+    my = f"aggregate({moments}, 0D, (acc, q) -> acc + {w} * {s} * q.my)"
+    return F.expr(f"named_struct('area', abs({area}), 'cx', {mx} / ({area}) + {x0}, "
+                  f"'cy', {my} / ({area}) + {y0})")

@@ -7,7 +7,8 @@ intersection) runs in the join condition after a bounding-box check, so only
 nearby candidates are tested.  The cell size is a parameter; it should be about
 the size of the smaller polygons (blocks), since large polygons then cover more
 cells.  Dense cells are split by adaptive execution's skew handling, and points
-with missing coordinates bypass the join instead of gathering under a null key.
+with missing coordinates get cells that match nothing, spread by a hash instead
+of gathering under a null key.
 """
 
 from __future__ import annotations
@@ -22,21 +23,44 @@ DEFAULT_CELL = 1000.0
 
 
 def polygon_cells(polygons: DataFrame, cell: float, prefix: str) -> DataFrame:
-    """One row per polygon and covered grid cell, with the bounding box.
-
-    Adds ``{prefix}gx``, ``{prefix}gy`` (cell) and ``{prefix}minx`` ... columns.
+    """One row per polygon and grid cell touched by the box of one of its rings.
+
+    Adds ``{prefix}gx``, ``{prefix}gy`` (the cell), the polygon's bounding box
+    ``{prefix}minx`` ..., its ring boxes ``{prefix}boxes``, all covered cells
+    ``{prefix}cells`` and the flat edge array ``{prefix}edges``, all computed
+    once per polygon before it is repeated for its cells.  Covering ring boxes
+    rather than the whole box keeps a polygon with two distant shells from
+    covering the ground between them.
     """
     box = G.bbox("rings")
-    with_box = polygons.select("*", *[c.alias(prefix + n) for n, c in box.items()])
+    boxes = G.ring_boxes_sql("rings")
+    with_box = polygons.select(
+        "*", *[c.alias(prefix + n) for n, c in box.items()],
+        F.expr(boxes).alias(prefix + "boxes"),
+        F.expr(G.edges_sql("rings")).alias(prefix + "edges"),
+    ).withColumn(prefix + "cells", F.expr(G.box_cells_sql(prefix + "boxes", cell)))
     return (
         with_box
-        .withColumn(prefix + "gx", F.explode(G.cell_range(prefix + "minx", prefix + "maxx", cell)))
-        .withColumn(prefix + "gy", F.explode(G.cell_range(prefix + "miny", prefix + "maxy", cell)))
+        .withColumn("_cell", F.explode(prefix + "cells"))
+        .withColumn(prefix + "gx", F.col("_cell.gx"))
+        .withColumn(prefix + "gy", F.col("_cell.gy"))
+        .drop("_cell")
     )
 
 
+# Cells given to points without coordinates: far below any real cell, spread over
+# many values so that such points do not gather in one partition.
+_NO_CELL_BASE = -(1 << 50)
+_NO_CELL_SPREAD = 1 << 16
+
+
 def point_cells(points: DataFrame, cell: float) -> DataFrame:
-    return points.withColumn("gx", G.cell_of("x", cell)).withColumn("gy", G.cell_of("y", cell))
+    """Grid cell of every point; a point without coordinates gets a cell no polygon covers."""
+    missing = F.col("x").isNull() | F.col("y").isNull()
+    spread = F.pmod(F.xxhash64(*points.columns), F.lit(_NO_CELL_SPREAD))
+    return (points
+            .withColumn("gx", F.when(missing, F.lit(_NO_CELL_BASE) - spread).otherwise(G.cell_of("x", cell)))
+            .withColumn("gy", F.when(missing, F.lit(_NO_CELL_BASE)).otherwise(G.cell_of("y", cell))))
 
 
 def _in_box(prefix: str):
@@ -46,10 +70,10 @@ def _in_box(prefix: str):
 
 def _join_points(pts: DataFrame, polys: DataFrame, prefix: str) -> DataFrame:
     """Left-join located points to the polygons of their cell that contain them."""
-    rings = prefix + "rings"
-    p = polys.withColumnRenamed("rings", rings)
+    p = polys.drop("rings")
     cond = ((pts["gx"] == p[prefix + "gx"]) & (pts["gy"] == p[prefix + "gy"])
-            & _in_box(prefix) & G.contains("x", "y", rings))
+            & _in_box(prefix) & F.expr(G.in_some_box_sql("x", "y", prefix + "boxes"))
+            & F.expr(G.contains_edges_sql("x", "y", prefix + "edges")))
     return pts.join(p, cond, "left")
 
 
@@ -60,58 +84,53 @@ def tag_points(points: DataFrame, blocks: DataFrame | None, zones: DataFrame | N
     Output: the point columns, ``GEOID10`` (smallest containing block, or null)
     when ``blocks`` is given, and ``CNTYNAME, code, CityID`` once per distinct
     key set of the containing zones (one null row if none) when ``zones`` is
-    given.  Points are shuffled once, by cell: the block join, the per-point
-    minimum, the zone join and the per-point distinct all reuse that
-    partitioning.
+    given.  Each side is a left join on the grid cell, so every point is kept;
+    a point without coordinates matches nothing.  When the polygon side is
+    shuffled rather than broadcast, the per-point minimum and distinct that
+    follow reuse the cell partitioning of the join.
     """
     cols = points.columns
-    located = point_cells(points.where(F.col("x").isNotNull() & F.col("y").isNotNull()), cell)
-    missing = points.where(F.col("x").isNull() | F.col("y").isNull())
-    out = located
+    out = point_cells(points, cell)
     if blocks is not None:
         b = polygon_cells(blocks.select("GEOID10", "rings"), cell, "b_")
         out = (_join_points(out, b.withColumnRenamed("GEOID10", "b_GEOID10"), "b_")
                .groupBy("gx", "gy", *cols)
                .agg(F.min("b_GEOID10").alias("GEOID10")))
-        missing = missing.withColumn("GEOID10", F.lit(None).cast("string"))
     if zones is not None:
         z = polygon_cells(zones.select("CNTYNAME", "code", "CityID", "rings"), cell, "z_")
         z = z.select(*[F.col(c).alias("z_" + c) for c in ("CNTYNAME", "code", "CityID")],
                      *[c for c in z.columns if c.startswith("z_")], "rings")
-        keep = [c for c in out.columns]
+        keep = list(out.columns)
         out = (_join_points(out, z, "z_")
                .select(*keep, "z_CNTYNAME", "z_code", "z_CityID").distinct()
                .withColumnRenamed("z_CNTYNAME", "CNTYNAME")
                .withColumnRenamed("z_code", "code")
                .withColumnRenamed("z_CityID", "CityID"))
-        missing = (missing.withColumn("CNTYNAME", F.lit(None).cast("string"))
-                   .withColumn("code", F.lit(None).cast("string"))
-                   .withColumn("CityID", F.lit(None).cast("bigint")))
-    out = out.drop("gx", "gy")
-    return out.unionByName(missing)
+    return out.drop("gx", "gy")
 
 
 def blocks_meeting_zones(blocks: DataFrame, zones: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
     """Block ids whose closed region shares a point with some zone's closed region.
 
     Block and zone cells are equi-joined; each (block, zone) pair is tested only
-    in the cell holding the lower-left corner of their boxes' overlap, so no pair
-    is tested twice and no distinct is needed before the exact test.
+    in the smallest cell both cover, so no pair is tested twice.  Two closed
+    regions that share a point share it inside a ring box of each, hence inside
+    a cell both cover.
     """
-    b = polygon_cells(blocks.select("GEOID10", "rings"), cell, "b_").withColumnRenamed("rings", "b_rings")
-    z = polygon_cells(zones.select("zone_id", "rings"), cell, "z_").withColumnRenamed("rings", "z_rings")
+    b = polygon_cells(blocks.select("GEOID10", "rings"), cell, "b_").drop("rings")
+    z = polygon_cells(zones.select("zone_id", "rings"), cell, "z_").drop("rings")
     overlap = ((F.col("b_minx") <= F.col("z_maxx")) & (F.col("z_minx") <= F.col("b_maxx"))
                & (F.col("b_miny") <= F.col("z_maxy")) & (F.col("z_miny") <= F.col("b_maxy")))
-    ref_x = F.floor(F.greatest("b_minx", "z_minx") / F.lit(cell)).cast("bigint")
-    ref_y = F.floor(F.greatest("b_miny", "z_miny") / F.lit(cell)).cast("bigint")
+    first_common = F.expr("array_min(array_intersect(b_cells, z_cells))")
+    here = F.struct(F.col("b_gx").alias("gx"), F.col("b_gy").alias("gy"))
     cond = ((b["b_gx"] == z["z_gx"]) & (b["b_gy"] == z["z_gy"]) & overlap
-            & (ref_x == b["b_gx"]) & (ref_y == b["b_gy"])
-            & G.closed_regions_meet("b_rings", "z_rings"))
+            & (first_common == here)
+            & G.closed_regions_meet("b_edges", "z_edges"))
     return b.join(z, cond, "inner").select("GEOID10").distinct()
 
 
 def centroids(blocks: DataFrame) -> DataFrame:
     """Area and centroid of every block polygon."""
-    ac = G.area_centroid("rings")
-    return blocks.select("GEOID10", ac.alias("_c")).select(
+    moments = blocks.select("GEOID10", "rings", G.ring_moments("rings").alias("_m"))
+    return moments.select("GEOID10", G.region_from_moments("_m", "rings").alias("_c")).select(
         "GEOID10", F.col("_c.area").alias("area"), F.col("_c.cx").alias("cx"), F.col("_c.cy").alias("cy"))
