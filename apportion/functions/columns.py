@@ -61,6 +61,22 @@ def keys_match(left: Sequence[Column], right: Sequence[Column]) -> Column:
     return cond
 
 
+def same_keys_residual(left: Sequence[Column], right: Sequence[Column]) -> Column:
+    """Keys equal pairwise (missing matching missing), kept out of the join keys.
+
+    Spark turns every equality between the two sides of a join into a join key
+    and repartitions both sides on all keys.  For a join already keyed on the
+    block id, the extra zone keys are compared as one struct looked up in a
+    one-element array, which is not an equality, so the join stays partitioned
+    by the block id alone (the partitioning the larger side already has) and
+    the comparison runs per pair of rows of the same block.  Struct comparison
+    treats two missing fields as equal.
+    """
+    def as_struct(cols):
+        return F.struct(*[c.cast("string").alias(f"k{i}") for i, c in enumerate(cols)])
+    return F.array_contains(F.array(as_struct(left)), as_struct(right))
+
+
 def as_text(c: str | Column) -> Column:
     """Zone keys as text; integers are written in plain decimal."""
     return col(c).cast("string")

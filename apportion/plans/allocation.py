@@ -38,7 +38,7 @@ from apportion.config import (
     ZONE_RULE,
     Settings,
 )
-from apportion.functions.columns import choose, half_even_share, keys_match, label, positive
+from apportion.functions.columns import choose, half_even_share, label, positive, same_keys_residual
 from apportion.operators import prepare as P
 from apportion.sources.tables import Inputs
 
@@ -274,7 +274,7 @@ def resolve_household(prep: Prepared, lookup: DataFrame | None) -> DataFrame:
         sp_keys = [F.col(k) for k in s.key_names]
         lk2 = lookup_table(lookup, s, LK2)
         cond = ((f["GEOID10"] == lk2[LK2 + "GEOID10"]) & F.coalesce(undeveloped_split(), F.lit(False))
-                & f[s.key_names[0]].eqNullSafe(lk2[LK2 + s.key_names[0]]))
+                & same_keys_residual([f[s.key_names[0]]], [lk2[LK2 + s.key_names[0]]]))
         f = f.join(lk2, cond, "left")
         sp_ratio = partial_coverage_ratio(s)
     else:
@@ -335,7 +335,7 @@ def apply_picks(resolved: DataFrame, picks: DataFrame | None, s: Settings) -> Da
     if picks is not None:
         pk = picks_table(picks, s)
         cond = ((f["GEOID10"] == pk[PK + "GEOID10"]) & gq_split()
-                & keys_match([f[b] for b in s.report_names], [pk[PK + b] for b in s.report_names]))
+                & same_keys_residual([f[b] for b in s.report_names], [pk[PK + b] for b in s.report_names]))
         f = f.join(pk, cond, "left")
         picked = F.col(PK + "GEOID10").isNotNull()
     else:

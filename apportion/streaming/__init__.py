@@ -1,0 +1,8 @@
+"""Streaming entry points.
+
+An apportionment run works on one estimate year at a time, or on all years in
+one batch job (:func:`apportion.plans.runs.allocate_population_all_years`), and
+its inputs are published as whole extracts.  There is no stream to follow, so
+this package holds no streaming job; reruns of a year replace that year's
+partition instead (:mod:`apportion.sources.sinks`).
+"""
