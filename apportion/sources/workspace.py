@@ -1,7 +1,7 @@
 """Where a run writes: the cluster's shared folder.
 
 Intermediate results and outputs of the query jobs go below the folder named by
-``spark.checkpoint.dir``, which every executor can reach.  ``apportion.output.dir``
+``spark.checkpoint.dir``, which every executor can reach.  ``spark.apportion.output.dir``
 overrides the output location.  When neither is set (a local test session), a
 fresh folder under the system temporary directory is created and registered as
 the checkpoint folder; on a cluster the setting is always taken from the session.
@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-OUTPUT_CONF = "apportion.output.dir"
+OUTPUT_CONF = "spark.apportion.output.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
