@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 import struct
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -153,6 +154,14 @@ class DbfDataSource(DataSource):
 
 
 def register(spark: SparkSession) -> None:
+    """Register the ``dbf`` format with the session.
+
+    The module is shipped to the Python workers by value, so executors can run
+    the reader without this package being installed where they run.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(DbfDataSource)
 
 
