@@ -4,20 +4,18 @@ from apportion.functions.columns import (
     as_text,
     choose,
     half_even_share,
-    keys_match,
     label,
     positive,
+    same_keys_residual,
     strict_sum,
-    strict_window_sum,
 )
 
 __all__ = [
     "as_text",
     "choose",
     "half_even_share",
-    "keys_match",
     "label",
     "positive",
+    "same_keys_residual",
     "strict_sum",
-    "strict_window_sum",
 ]

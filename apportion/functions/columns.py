@@ -6,13 +6,13 @@ code generation.  They encode the missing-value rules the allocation depends on:
 * a sum is missing when any of its terms is missing (``strict_sum``);
 * a test on a missing value leaves the result missing, not false
   (``choose``);
-* zone keys match missing to missing (``keys_match``);
+* zone keys match missing to missing (``same_keys_residual``);
 * shares are rounded half to even on the exact fraction (``half_even_share``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,14 +36,6 @@ def strict_sum(c: str | Column, exact: bool = False) -> Column:
     return F.when(F.count(F.lit(1)) == F.count(c), total)
 
 
-def strict_window_sum(c: str | Column, window, exact: bool = False) -> Column:
-    """``strict_sum`` evaluated over a window."""
-    c = col(c)
-    total = (F.sum(c.cast(EXACT_SUM_TYPE)).over(window).cast("double") if exact
-             else F.sum(c).over(window))
-    return F.when(F.count(F.lit(1)).over(window) == F.count(c).over(window), total)
-
-
 def choose(test: Column, if_true: Column | float, otherwise: Column) -> Column:
     """``if test then a else b`` where a missing test gives a missing result.
 
@@ -53,14 +45,6 @@ def choose(test: Column, if_true: Column | float, otherwise: Column) -> Column:
     return F.when(test, a).when(~test, otherwise)
 
 
-def keys_match(left: Sequence[Column], right: Sequence[Column]) -> Column:
-    """All pairs equal, a missing key matching a missing key."""
-    cond = F.lit(True)
-    for a, b in zip(left, right, strict=True):
-        cond = cond & a.eqNullSafe(b)
-    return cond
-
-
 def same_keys_residual(left: Sequence[Column], right: Sequence[Column]) -> Column:
     """Keys equal pairwise (missing matching missing), kept out of the join keys.
 
@@ -109,10 +93,3 @@ def half_even_share(num: str, den: str, places: int = 3) -> Column:
 def positive(c: str | Column) -> Column:
     """``c > 0`` with a missing value counting as false."""
     return F.coalesce(col(c) > 0, F.lit(False))
-
-
-def any_of(conds: Iterable[Column]) -> Column:
-    out = F.lit(False)
-    for c in conds:
-        out = out | c
-    return out

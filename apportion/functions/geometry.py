@@ -43,11 +43,6 @@ def crossings_sql(px: str, py: str, rings: str, tag: str = "") -> str:
     return f"aggregate({rings}, 0, (acc{tag}, {r}) -> acc{tag} + {_edge_count(px, py, r, tag)})"
 
 
-def contains_sql(px: str, py: str, rings: str) -> str:
-    """SQL: whether the polygon contains the point (even-odd rule, tie rule above)."""
-    return f"(({crossings_sql(px, py, rings)}) % 2 = 1)"
-
-
 def contains_edges_sql(px: str, py: str, edges: str, var: str = "e") -> str:
     """SQL: point inside the polygon whose edges (ax, ay, bx, by) are given.
 
@@ -59,11 +54,6 @@ def contains_edges_sql(px: str, py: str, edges: str, var: str = "e") -> str:
             f"AND (CASE WHEN {var}.by > {var}.ay THEN {cross} > 0 ELSE {cross} < 0 END))) % 2 = 1)")
 
 
-def contains(px: str, py: str, rings: str) -> Column:
-    """Column: point (px, py) inside polygon ``rings``; null coordinates give null."""
-    return F.expr(contains_sql(px, py, rings))
-
-
 def bbox(rings: str) -> dict[str, Column]:
     """Bounding box of a polygon as four columns (minx, miny, maxx, maxy)."""
     pts = f"flatten({rings})"
@@ -98,11 +88,6 @@ def in_some_box_sql(px: str, py: str, boxes: str) -> str:
             f"AND {py} >= rb.miny AND {py} <= rb.maxy)")
 
 
-def cell_range(lo: str, hi: str, cell: float) -> Column:
-    """Grid cell indices covered by [lo, hi] along one axis."""
-    return F.expr(f"sequence(CAST(floor({lo} / {cell}) AS BIGINT), CAST(floor({hi} / {cell}) AS BIGINT))")
-
-
 def cell_of(v: str, cell: float) -> Column:
     return F.expr(f"CAST(floor({v} / {cell}) AS BIGINT)")
 
