@@ -9,15 +9,17 @@ A run plans the allocation lazily, then performs a few actions:
    dynamic partition overwrite: a rerun, also after a stop part-way, replaces
    only that project and year, and a stopped write leaves only staging files;
 3. the three review lists are written, one dataset per kind named by the mode
-   prefix and the kind;
-4. the audits and county totals are computed from the written allocation (a
-   cheap scan that also cuts the lineage) and written next to it.
+   prefix and the kind, together with the source county totals (these writes
+   run as concurrent jobs);
+4. the audits and the allocated county totals are computed from the written
+   allocation (a cheap scan that also cuts the lineage) and written next to it.
 
 The returned DataFrame reads the written allocation back.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,6 +81,17 @@ def _report3(s: Settings) -> list[str]:
     return ["bCOUNTY", "bSecField", "bSecField2"]
 
 
+def _write_all(writes: list[tuple[DataFrame, str, list[str]]]) -> None:
+    """Run independent writes as concurrent Spark jobs and wait for all of them.
+
+    Each write is its own job; submitting them from driver threads lets the
+    scheduler overlap small jobs instead of running them one after another.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(len(writes), 4))) as pool:
+        for f in [pool.submit(sinks.write_partitions, df, path, parts) for df, path, parts in writes]:
+            f.result()
+
+
 def run_allocation(spark: SparkSession, tables_dir: str, mode: int, *, year: int = 2010,
                    project: str | None = None, out_dir: str | None = None) -> RunOutput:
     """Run one mode for one year and write the allocation, review lists and audits."""
@@ -87,33 +100,35 @@ def run_allocation(spark: SparkSession, tables_dir: str, mode: int, *, year: int
     root = (out_dir or output_root(spark)).rstrip("/")
     inputs = load_inputs(spark, tables_dir, aoi=s.restrict_to_aoi)
     alloc = _checkpointed(inputs, s)
+    hhp, gq = s.measure("HHP"), s.measure("GQ")
+
+    def tagged(df):
+        return df.select(F.lit(project).alias("project"), F.lit(year).alias("year"), "*")
 
     alloc_path = f"{root}/{s.prefix}/allocation"
-    table = alloc.result().select(F.lit(project).alias("project"), F.lit(year).alias("year"), "*")
-    sinks.write_partitions(table, alloc_path, ["project", "year"])
+    lists = {kind: f"{root}/{s.prefix}/worklists/{s.prefix}{kind}" for kind in ("bnoprcl", "bnoed_split", "gqsplit")}
+    audits = {name: f"{root}/{s.prefix}/audits/{name}" for name in
+              ("household_totals", "gq_totals", "source_county_totals", "allocated_county_totals")}
+
+    # first wave: everything that reads the checkpointed pieces
+    source = V.source_county_totals(
+        alloc.prepared.blocks.select("COUNTYFP10", F.col("HHP").alias(hhp), F.col("GQ").alias(gq)), hhp, gq)
+    first = [(tagged(alloc.result()), alloc_path, ["project", "year"]),
+             (tagged(source), audits["source_county_totals"], ["project", "year"])]
+    first += [(df.withColumn("year", F.lit(year)), lists[kind], ["year"])
+              for kind, df in worklists(alloc).items()]
+    _write_all(first)
+
+    # second wave: audits of the written allocation
     written = sinks.read_partition(spark, alloc_path, project=project, year=year)
-
-    lists = {}
-    for kind, df in worklists(alloc).items():
-        path = f"{root}/{s.prefix}/worklists/{s.prefix}{kind}"
-        sinks.write_partitions(df.withColumn("year", F.lit(year)), path, ["year"])
-        lists[kind] = path
-
-    audits = {}
-    hhp, gq = s.measure("HHP"), s.measure("GQ")
-    checks = {
-        "household_totals": V.audit_totals(written, "splitblkHHpop", hhp, "sum_splitblkHHpop"),
-        "gq_totals": V.audit_totals(written, "splitblkGQpop", gq, "sum_splitblkGQpop"),
-        "source_county_totals": V.source_county_totals(
-            alloc.prepared.blocks.select("COUNTYFP10", F.col("HHP").alias(hhp), F.col("GQ").alias(gq)), hhp, gq),
-        "allocated_county_totals": V.allocated_county_totals(written),
-    }
-    for name, df in checks.items():
-        path = f"{root}/{s.prefix}/audits/{name}"
-        sinks.write_partitions(
-            df.select(F.lit(project).alias("project"), F.lit(year).alias("year"), "*"),
-            path, ["project", "year"])
-        audits[name] = path
+    second = [
+        (tagged(V.audit_totals(written, "splitblkHHpop", hhp, "sum_splitblkHHpop")),
+         audits["household_totals"], ["project", "year"]),
+        (tagged(V.audit_totals(written, "splitblkGQpop", gq, "sum_splitblkGQpop")),
+         audits["gq_totals"], ["project", "year"]),
+        (tagged(V.allocated_county_totals(written)), audits["allocated_county_totals"], ["project", "year"]),
+    ]
+    _write_all(second)
     return RunOutput(written.drop("project", "year"), alloc_path, lists, audits)
 
 
