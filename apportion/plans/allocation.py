@@ -120,6 +120,19 @@ def prepare(inputs: Inputs, s: Settings, *, years=None) -> Prepared:
     return Prepared(s, prcl, units, pu, piece_rows, blocks, frame, profile)
 
 
+def checkpoint_pieces(prep: Prepared) -> Prepared:
+    """The same tables with the piece table checkpointed to the shared folder.
+
+    The pieces hold the work on the largest inputs (buildings and parcels);
+    plans that read them more than once start from the checkpoint instead of
+    recomputing them, and the lineage is cut for recovery.
+    """
+    pieces = prep.pieces.checkpoint(eager=True)
+    frame = prep.blocks.join(pieces, "GEOID10", "left")
+    profile = prep.blocks.join(P.block_summary(pieces), "GEOID10", "left")
+    return Prepared(prep.settings, prep.prcl, prep.units, prep.pu, pieces, prep.blocks, frame, profile)
+
+
 # --- block classes -----------------------------------------------------------
 
 def no_parcels() -> Column:

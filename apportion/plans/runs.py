@@ -27,10 +27,9 @@ from pyspark.sql import functions as F
 
 from apportion.config import ESTIMATE_YEARS, MEASURES, Settings, settings_for
 from apportion.operators import audit as V
-from apportion.operators.prepare import block_summary
 from apportion.plans import allocation as A
 from apportion.sources.tables import load_inputs
-from apportion.sources.workspace import output_root
+from apportion.sources.workspace import output_root, shared_dir
 from apportion.sources import sinks
 
 
@@ -44,11 +43,8 @@ class RunOutput:
 
 def _checkpointed(inputs, s: Settings, years=None) -> A.Allocation:
     """Plan the run with the piece table checkpointed once to the shared folder."""
-    prep = A.prepare(inputs, s, years=years)
-    pieces = prep.pieces.checkpoint(eager=True)
-    frame = prep.blocks.join(pieces, "GEOID10", "left")
-    profile = prep.blocks.join(block_summary(pieces), "GEOID10", "left")
-    prep = A.Prepared(s, prep.prcl, prep.units, prep.pu, pieces, prep.blocks, frame, profile)
+    shared_dir(inputs.estimates.sparkSession)
+    prep = A.checkpoint_pieces(A.prepare(inputs, s, years=years))
     resolved = A.resolve_household(prep, inputs.centroid_zones)
     rows = A.apply_picks(resolved, inputs.gq_picks, s)
     return A.Allocation(prep, resolved, rows, s)
