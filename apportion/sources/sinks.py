@@ -22,13 +22,23 @@ def write_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str
        .save(path))
 
 
+# Characters Spark writes as %XX in partition folder names.
+_ESCAPED = set('"#%\'*/:=?\\\x7f{[]^') | {chr(c) for c in range(0x20)}
+
+
+def partition_folder(name: str, value) -> str:
+    """Folder name Spark gives a partition value (special characters as %XX)."""
+    text = "".join(f"%{ord(ch):02X}" if ch in _ESCAPED else ch for ch in str(value))
+    return f"{name}={text}"
+
+
 def read_partition(spark: SparkSession, path: str, **values) -> DataFrame:
     """Read one partition of a partitioned dataset back, with its partition columns.
 
     Only the partition's own folder is listed and its files give the schema;
     values are written as text in the folder names.
     """
-    folder = path.rstrip("/") + "".join(f"/{k}={v}" for k, v in values.items())
+    folder = path.rstrip("/") + "".join("/" + partition_folder(k, v) for k, v in values.items())
     df = spark.read.option("basePath", path).parquet(folder)
     cols = list(values) + [c for c in df.columns if c not in values]
     out = df.select(*cols)

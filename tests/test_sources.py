@@ -104,6 +104,15 @@ def test_partition_overwrite_replaces_only_its_partition(spark):
     assert [r.v for r in sinks.read_partition(spark, root, project="b", year=2010).collect()] == [9]
 
 
+def test_partition_names_with_special_characters(spark):
+    root = tempfile.mkdtemp(prefix="sink-")
+    name = "hct/2010: draft=1"
+    df = spark.createDataFrame([(name, 2010, 3)], "project string, year int, v int")
+    sinks.write_partitions(df, root, ["project", "year"])
+    back = sinks.read_partition(spark, root, project=name, year=2010).collect()
+    assert [(r.project, r.year, r.v) for r in back] == [(name, 2010, 3)]
+
+
 def test_scan_inputs_rejects_missing_columns(spark):
     folder = tempfile.mkdtemp(prefix="staged-")
     spark.createDataFrame([("1", "033")], "GEOID10 string, COUNTYFP10 string") \
