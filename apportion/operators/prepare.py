@@ -55,9 +55,9 @@ def run_parcels(parcels: DataFrame, s: Settings) -> DataFrame:
     return normalize_zone_keys(parcels, s)
 
 
-def label_missing_zones(prcl: DataFrame, s: Settings) -> DataFrame:
+def label_missing_zones(scoped: DataFrame, s: Settings) -> DataFrame:
     """Reporting keys of each normalised parcel row; a missing key becomes the label."""
-    return prcl.select(
+    return scoped.select(
         "parcel_id", "GEOID10",
         *[label(k, s.missing_label).alias("b" + k) for k in s.key_names],
     )
@@ -94,10 +94,10 @@ def units_per_parcel(buildings: DataFrame, s: Settings, *, keep_null_id: bool =
     )
 
 
-def parcel_units(prcl: DataFrame, units: DataFrame) -> DataFrame:
+def parcel_units(scoped: DataFrame, units: DataFrame) -> DataFrame:
     """Attach each parcel row's units; no building or a missing sum gives 0."""
     return (
-        prcl.join(units, "parcel_id", "left")
+        scoped.join(units, "parcel_id", "left")
         .withColumn(UNITS, F.coalesce(F.col(UNITS), F.lit(0)).cast("bigint"))
     )
 
@@ -126,9 +126,9 @@ def scope_estimates(estimates: DataFrame, aoi_blocks: DataFrame, s: Settings) ->
     )
 
 
-def block_zone_pairs(prcl: DataFrame, s: Settings) -> DataFrame:
+def block_zone_pairs(scoped: DataFrame, s: Settings) -> DataFrame:
     """Distinct (block, zone keys) seen on parcels; null is a value of its own."""
-    return prcl.select("GEOID10", *s.key_names).distinct()
+    return scoped.select("GEOID10", *s.key_names).distinct()
 
 
 def split_blocks(pairs: DataFrame) -> DataFrame:
@@ -161,11 +161,13 @@ def piece_units(pu: DataFrame, s: Settings) -> DataFrame:
 def pieces(pu: DataFrame, s: Settings) -> DataFrame:
     """One row per (block, raw zone keys) with block-level figures attached.
 
-    The parcel rows are aggregated once to pieces (map-side combine first), then
-    windows on the block add its parcel count, unit total and number of pieces,
-    and the units of all pieces sharing the reporting keys.  The second window is
-    partitioned by block and reporting keys, which the block partitioning
-    already satisfies, so the whole step needs a single shuffle on the block id.
+    The parcel rows are aggregated once to pieces (map-side combine first, so a
+    block holding a large share of the parcels shuffles one row per piece and
+    task), then windows on the block add its parcel count, unit total and number
+    of pieces, and the units of all pieces sharing the reporting keys.  The
+    second window is partitioned by block and reporting keys, which the block
+    partitioning already satisfies; both shuffles carry piece-sized data, and
+    the result stays partitioned by block id for the joins that follow.
     Parcels without a block id are dropped: they cannot reach any block.
     """
     agg = (

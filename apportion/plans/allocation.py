@@ -56,7 +56,7 @@ class Prepared:
     """Intermediate tables of a run, shared by the allocation and its worklists."""
 
     settings: Settings
-    prcl: DataFrame        # scoped parcel rows with normalised keys
+    scoped: DataFrame        # scoped parcel rows with normalised keys
     units: DataFrame       # residential units per parcel id
     pu: DataFrame          # parcel rows with units
     pieces: DataFrame      # one row per (block, raw keys) with block figures
@@ -108,16 +108,16 @@ def run_blocks(blocks: DataFrame, aoi_blocks: DataFrame | None, s: Settings) ->
 
 def prepare(inputs: Inputs, s: Settings, *, years=None) -> Prepared:
     """Build the shared intermediate tables of a run (still lazy)."""
-    prcl = P.run_parcels(inputs.parcels, s)
+    scoped = P.run_parcels(inputs.parcels, s)
     units = P.units_per_parcel(inputs.buildings, s, keep_null_id=False)
-    pu = P.parcel_units(prcl, units)
+    pu = P.parcel_units(scoped, units)
     piece_rows = P.pieces(pu, s)
     blocks = (all_year_blocks(inputs.estimates, s, years) if years is not None
               else year_blocks(inputs.estimates, s))
     blocks = run_blocks(blocks, inputs.aoi_blocks, s)
     frame = blocks.join(piece_rows, "GEOID10", "left")
     profile = blocks.join(P.block_summary(piece_rows), "GEOID10", "left")
-    return Prepared(s, prcl, units, pu, piece_rows, blocks, frame, profile)
+    return Prepared(s, scoped, units, pu, piece_rows, blocks, frame, profile)
 
 
 def checkpoint_pieces(prep: Prepared) -> Prepared:
@@ -130,7 +130,7 @@ def checkpoint_pieces(prep: Prepared) -> Prepared:
     pieces = prep.pieces.checkpoint(eager=True)
     frame = prep.blocks.join(pieces, "GEOID10", "left")
     profile = prep.blocks.join(P.block_summary(pieces), "GEOID10", "left")
-    return Prepared(prep.settings, prep.prcl, prep.units, prep.pu, pieces, prep.blocks, frame, profile)
+    return Prepared(prep.settings, prep.scoped, prep.units, prep.pu, pieces, prep.blocks, frame, profile)
 
 
 # --- block classes -----------------------------------------------------------

@@ -47,9 +47,9 @@ def _year(cols=MEASURES):
 def _all_parcel_units(spark: SparkSession, tables_dir: str):
     """Every parcels row (whatever its flag) with normalised keys and units."""
     s = settings_for(6, YEAR)
-    prcl = P.normalize_zone_keys(read_table(spark, tables_dir, PARCELS), s)
+    scoped = P.normalize_zone_keys(read_table(spark, tables_dir, PARCELS), s)
     units = P.units_per_parcel(read_table(spark, tables_dir, BUILDINGS), s, keep_null_id=False)
-    return s, P.parcel_units(prcl, units)
+    return s, P.parcel_units(scoped, units)
 
 
 # --- parcels and blocks --------------------------------------------------------
