@@ -176,5 +176,6 @@ def region_from_moments(moments: str, rings: str) -> Column:
     area = f"aggregate({moments}, 0D, (acc, q) -> acc + {w} * abs(q.a))"
     mx = f"aggregate({moments}, 0D, (acc, q) -> acc + {w} * {s} * q.mx)"
     my = f"aggregate({moments}, 0D, (acc, q) -> acc + {w} * {s} * q.my)"
-    return F.expr(f"named_struct('area', abs({area}), 'cx', {mx} / ({area}) + {x0}, "
-                  f"'cy', {my} / ({area}) + {y0})")
+    # a degenerate polygon (zero area) has no centroid: try_divide gives null
+    return F.expr(f"named_struct('area', abs({area}), 'cx', try_divide({mx}, {area}) + {x0}, "
+                  f"'cy', try_divide({my}, {area}) + {y0})")

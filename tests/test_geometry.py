@@ -54,6 +54,7 @@ BLOCKS = {
     "i1": [square(40, 40, 20)],
     "two": [square(300, 0, 50), square(400, 0, 50)],
     "ell": [[(500, 0), (500, 100), (550, 100), (550, 50), (600, 50), (600, 0), (500, 0)]],
+    "flat": [[(700, 0), (700, 100), (700, 0)]],
 }
 
 POINTS = [
@@ -102,6 +103,7 @@ def test_centroids_made_up(shapes):
     ell_cx = (5000 * 525 + 2500 * 575) / ell_area
     ell_cy = (5000 * 50 + 2500 * 25) / ell_area
     assert got["ell"] == pytest.approx((ell_area, ell_cx, ell_cy))
+    assert got["flat"] == (0.0, None, None)      # degenerate: no area, no centroid
 
 
 def test_regions_meet_made_up(spark):
