@@ -9,6 +9,8 @@ column pruning and filter pushdown instead of parsing text again.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,12 +75,19 @@ def stage_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage the six input tables of a run and report the rows of each staged copy.
 
     Every table is copied to its own folder below the staging root (a rerun
-    replaces the copy); the counts are taken from the staged copies in one
-    union of single-row aggregations.
+    replaces the copy); the copies are written as concurrent jobs, and the
+    counts are taken from the staged copies in one union of single-row
+    aggregations.
     """
+    paths = {name: staged_path(spark, name) for name in STAGED_TABLES}
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        jobs = [pool.submit(sinks.write_table, read_table(spark, tables_dir, name), path)
+                for name, path in paths.items()]
+        for j in jobs:
+            j.result()
     parts = []
-    for name in STAGED_TABLES:
-        back = stage(spark, read_table(spark, tables_dir, name), staged_path(spark, name))
+    for name, path in paths.items():
+        back = spark.read.parquet(path)
         parts.append(back.agg(F.count(F.lit(1)).alias("rows"))
                      .select(F.lit(name).alias("table"), F.col("rows").cast("bigint")))
     out = parts[0]
