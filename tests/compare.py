@@ -31,10 +31,10 @@ def _norm(v):
         if math.isnan(v):
             return None
         return v
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0):
+        return tuple(_norm(x) for x in v)
     if hasattr(v, "item"):
         return _norm(v.item())
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
     return v
 
 
