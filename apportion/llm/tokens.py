@@ -11,18 +11,41 @@ from __future__ import annotations
 
 import os
 import re
-from struct import pack
+from array import array
 
-import numpy as np
-
-#: Pieces that one Python worker remembers (about 100 bytes each).
-REMEMBERED = 500_000
+#: Pieces that one Python worker remembers at least, of those met last (about 200 bytes each).
+REMEMBERED = 300_000
 
 # \x1c-\x1f and \x85 are white space to only one of Python and the tokenizer
 _RUNS = re.compile(r"\s\s|\A\s|\s\Z|[\0\x1c-\x1f\x85]")
+_PAIRS = ("  ", "\n\n", " \n", "\n ")
 _encoders: dict[str, "Encoder"] = {}
 
 
+def _plain(text: str) -> bool:
+    """Whether single spaces and line breaks between other characters are the only white space."""
+    if text.replace("\n", "").isprintable():  # else there may be white space of other kinds
+        return not (any(pair in text for pair in _PAIRS) or text[0] in " \n" or text[-1] in " \n")
+    return not _RUNS.search(text)
+
+
+class _Pieces(dict):
+    """Ids of pieces of text.  Of two generations, the older one goes when the younger one is full."""
+
+    def __init__(self, encoder: "Encoder"):
+        self.encoder, self.older = encoder, {}
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = self.encoder.piece(piece)
+        if len(self) >= REMEMBERED:
+            self.older = dict(self)
+            self.clear()
+        self[piece] = ids
+        return ids
+
+
 class Encoder:
     """Encodes texts to little-endian unsigned 32-bit ids."""
 
@@ -33,59 +56,39 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.marks = dict(zip(",.", self._encode([",", "."])))
-        self.pieces: dict[str, bytes] = {}
-        # bytes that aren't printable stand for themselves from code point 256 on
-        printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-        self.alphabet = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in printable)}
         kind = self.tokenizer.pre_tokenizer
         self.byte_level = isinstance(kind, ByteLevel) and kind.use_regex and not kind.add_prefix_space \
             and self.tokenizer.normalizer is None
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, "<u4").tobytes()
-                for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
-        """Ids of pieces.  A word, with or without a comma or full stop after it, goes straight to the model."""
-        out, rest = {}, []
-        tokenize, alphabet, known = self.tokenizer.model.tokenize, self.alphabet, self.pieces
-        for piece in pieces:
-            word, mark = (piece[:-1], piece[-1]) if piece[-1:] in self.marks else (piece, "")
-            if not word.removeprefix(" ").isalpha():
-                rest.append(piece)
-                continue
-            ids = known.get(word) or out.get(word)
-            if not ids:
-                ids = out[word] = pack("<%dI" % len(found := tokenize(word.encode().decode("latin-1").translate(alphabet))),
-                                       *[t.id for t in found])
-            if mark:
-                out[piece] = ids + self.marks[mark]
-        out.update(zip(rest, self._encode(rest)))
-        return out
+        self.tokenize = self.tokenizer.model.tokenize
+        # in the model's alphabet, bytes that aren't printable stand for themselves from code point 256 on
+        printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        self.alphabet = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in printable)}
+        self.space = chr(self.alphabet[ord(" ")])
+        self.marks = {mark: self._whole(mark) for mark in ",."}
+        self.pieces = _Pieces(self)
+
+    def _whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def piece(self, piece: str) -> bytes:
+        """A word, with or without a comma or full stop after it, goes straight to the model."""
+        if not piece.removeprefix(" ").isalpha():
+            if piece[-1:] in self.marks and piece[:-1].removeprefix(" ").isalpha():
+                return self.pieces[piece[:-1]] + self.marks[piece[-1]]
+            return self._whole(piece)
+        if piece.isascii():
+            word = piece.replace(" ", self.space)
+        else:
+            word = piece.encode().decode("latin-1").translate(self.alphabet)
+        return array("I", [t.id for t in self.tokenize(word)]).tobytes()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a missing text has none."""
-        out: list[bytes] = [b""] * len(texts)
-        cut: dict[int, list[str]] = {}
-        for i, text in enumerate(texts):
-            if not text:
-                continue
-            if not self.byte_level or _RUNS.search(text):
-                out[i] = self._encode([text])[0]
-            else:
-                cut[i] = text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
-        known = self.pieces
-        new = list(set().union(*cut.values()).difference(known))
-        fresh = self._encode_pieces(new)
-        if len(known) + len(fresh) <= REMEMBERED:
-            known.update(fresh)
-            fresh = known
-        else:
-            fresh.update((p, known[p]) for pieces in cut.values() for p in pieces if p in known)
-        for i, pieces in cut.items():
-            out[i] = b"".join(map(fresh.__getitem__, pieces))
-        return out
+        find = self.pieces.__getitem__
+        return [b"" if not text
+                else self._whole(text) if not self.byte_level or not _plain(text)
+                else b"".join(map(find, text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")))
+                for text in texts]
 
 
 def encoder(path: str) -> Encoder:
