@@ -17,7 +17,6 @@ counted.  An empty table gives an empty result.
 from __future__ import annotations
 
 import hashlib
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,15 +24,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .bloom import PARTS, Bits, Repeats, bits_for, merged
 from .shared import table, written
 
 MIN_CHARS = 40
 MIN_DOCS = 5
-#: Largest size of a filter in bits (32 MB); it is broadcast.
-MAX_BITS = 1 << 28
-HASHES = 4
-#: Bytes of a filter that are merged as one row.
-BLOCK = 1 << 18
 
 
 def line_key(line: bytes, min_chars: int) -> bytes | None:
@@ -50,80 +45,28 @@ def _keys(text: str | None, min_chars: int) -> set[bytes]:
     return found
 
 
-class Bits:
-    """A Bloom filter of 2**k bits over 16-byte digests."""
-
-    def __init__(self, bits: int, data: np.ndarray | None = None):
-        self.mask = np.uint64(bits - 1)
-        self.data = np.zeros(bits // 8, np.uint8) if data is None else data
-
-    def places(self, digests: np.ndarray) -> np.ndarray:
-        step = digests[:, 1] | np.uint64(1)
-        return np.stack([(digests[:, 0] + np.uint64(k) * step) & self.mask for k in range(HASHES)])
-
-    def add(self, digests: np.ndarray) -> None:
-        at = self.places(digests).ravel()
-        np.bitwise_or.at(self.data, (at >> np.uint64(3)).astype(np.int64),
-                         np.left_shift(1, at & np.uint64(7)).astype(np.uint8))
-
-    def has(self, digests: np.ndarray) -> np.ndarray:
-        at = self.places(digests)
-        bytes_ = self.data[(at >> np.uint64(3)).astype(np.int64)]
-        return ((bytes_ >> (at & np.uint64(7)).astype(np.uint8)) & 1).all(axis=0)
-
-
 def _digests(keys: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(keys), np.uint64).reshape(-1, 2)
 
 
 def _filters(bits: int, min_chars: int):
-    """Blocks of the two filters over the lines of one task."""
+    """The keys of one task's lines, seen once and seen again."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, again = Bits(bits), Bits(bits)
+        seen = Repeats(bits)
         for batch in batches:
-            keys = [k for t in batch.column(0).to_pylist() for k in _keys(t, min_chars)]
-            if keys:
-                digests, counts = np.unique(_digests(keys), axis=0, return_counts=True)
-                again.add(digests[(counts > 1) | once.has(digests)])
-                once.add(digests)
-        for k in range(0, bits // 8, BLOCK):
-            if once.data[k:k + BLOCK].any():
-                yield pa.RecordBatch.from_pydict({
-                    "block": pa.array([k // BLOCK], pa.int32()),
-                    "once": [zlib.compress(once.data[k:k + BLOCK].tobytes(), 1)],
-                    "again": [zlib.compress(again.data[k:k + BLOCK].tobytes(), 1)]})
+            if keys := [k for t in batch.column(0).to_pylist() for k in _keys(t, min_chars)]:
+                seen.add(_digests(keys))
+        yield from seen.parts()
 
     return run
 
 
-def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge the filters block by block: what two tasks have each seen once is seen again."""
-    blocks: dict[int, list[np.ndarray]] = {}
-    for batch in batches:
-        for block, once, again in zip(*(c.to_pylist() for c in batch.columns)):
-            o, a = (np.frombuffer(zlib.decompress(x), np.uint8) for x in (once, again))
-            if block in blocks:
-                have = blocks[block]
-                have[1] |= a | (have[0] & o)
-                have[0] |= o
-            else:
-                blocks[block] = [o.copy(), a.copy()]
-    for block, (_, again) in blocks.items():
-        yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "again": [again.tobytes()]})
-
-
 def repeated_keys_filter(docs: DataFrame, text: str, min_chars: int) -> Bits:
     """Filter that holds at least every key found in two rows."""
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    bits = min(MAX_BITS, 1 << max(16, (size // 16).bit_length()))
-    blocks = (docs.select(text)
-              .mapInArrow(_filters(bits, min_chars), "block int, once binary, again binary")
-              .repartition("block").mapInArrow(_merged, "block int, again binary").collect())
-    out = Bits(bits)
-    for block, again in blocks:
-        out.data[block * BLOCK:block * BLOCK + len(again)] = np.frombuffer(again, np.uint8)
-    return out
+    bits = bits_for(size // 128)
+    return merged(docs.select(text).mapInArrow(_filters(bits, min_chars), PARTS), bits)
 
 
 def _suspects(again, min_chars: int):

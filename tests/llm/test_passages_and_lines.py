@@ -99,7 +99,7 @@ def test_repeated_lines_equal_plain_count(spark):
 def test_full_filter_changes_no_result(spark, monkeypatch):
     docs = _documents(spark, [f"line {i % 7} of some text\nline {i} alone" for i in range(60)])
     want = {r.doc_id: r.text for r in lines.drop_repeated_lines(docs, min_chars=5).collect()}
-    monkeypatch.setattr(lines, "MAX_BITS", 64)
+    monkeypatch.setattr(lines, "bits_for", lambda keys: 64)
     assert {r.doc_id: r.text for r in lines.drop_repeated_lines(docs, min_chars=5).collect()} == want
 
 
