@@ -6,7 +6,8 @@
    growing batches; a pair is dropped as soon as the posterior probability that its
    similarity reaches the threshold falls below ``miss``.
 3. Survivors form loose groups.  Within them full shingle sets are compared, so every
-   link is exact, and the linked classes form the final components.
+   link is exact, and the linked classes form the final components.  A Bloom filter of
+   the members saves making and shuffling the sets of all other documents.
 
 Groups of any size are cut into blocks, and each pair of blocks is one unit of work,
 so that no bucket of band keys and no group has to fit into one task.  A unit
@@ -32,6 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .bloom import filter_of, pairs
 from .components import components
 from .shared import table, written
 from .words import buffers, mixed, shingles_of, words_of
@@ -199,11 +201,17 @@ def _links(units: DataFrame, compare, kind: str) -> DataFrame:
     return units.repartition("unit").sortWithinPartitions("unit").mapInArrow(_linked(compare), f"u {kind}, v {kind}")
 
 
-def _exact_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part, texts in buffers(batch):
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array([s.tobytes() for s in _sets(texts)], pa.binary())], names=["node", "shingles"])
+def _exact_sets(members):
+    """Shingle sets of the documents that may be members of a group; the others need none."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            batch = batch.filter(pa.array(members.value.has(pairs(batch.column(2).to_numpy().view(np.uint64)))))
+            for part, texts in buffers(batch) if batch.num_rows else ():
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array([s.tobytes() for s in _sets(texts)], pa.binary())], names=["node", "shingles"])
+
+    return run
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -221,8 +229,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     buckets = _in_units(classes.select("node", F.explode("bands").alias("band")), "band")
     candidates = buckets.join(classes.select("node", "sketch", "n_shingles"), "node").select("unit", "node", "sketch", "n_shingles")
     groups = components(_links(candidates, _compare_sketches, kind))
-    members = texts.join(groups, "node").groupBy("node", "component").agg(F.first("text").alias("text"))
-    sets = written(members.select("node", "text").mapInArrow(_exact_sets, f"node {kind}, shingles binary"), "shingle-sets")
+    members = docs.sparkSession.sparkContext.broadcast(filter_of(groups, "node", groups.count()))
+    sets = (texts.withColumn("hash", F.xxhash64("node")).mapInArrow(_exact_sets(members), f"node {kind}, shingles binary")
+            .join(groups.select("node"), "node").dropDuplicates(["node"]))
     units = _in_units(groups, "component").join(sets, "node").select("unit", "node", "shingles")
     found = components(_links(units, _compare_sets, kind))
     named = classes.select("digest", "node").join(found, "node", "left").select(
