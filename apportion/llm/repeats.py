@@ -130,18 +130,18 @@ def _runs(repeated):
 
 
 def _rank_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rank pair of each position in the listed runs; ``single`` ones are undecided."""
+    """The rank pair of each position in the listed runs, as one hash; only undecided positions carry their row."""
     for batch in batches:
         for row, text, runs in zip(*(c.to_pylist() for c in (batch.column(0), batch.column(1).cast(pa.large_binary()), batch.column(2)))):
             ranks = Ranks(text)
             at = np.concatenate([np.arange(r["first"], r["last"] + 1) for r in runs])
-            single = np.repeat([r["single"] for r in runs], [r["last"] + 1 - r["first"] for r in runs])
+            decided = np.repeat([not r["single"] for r in runs], [r["last"] + 1 - r["first"] for r in runs])
             for k in range(0, len(at), 1 << 18):
                 p = at[k:k + (1 << 18)]
+                pair = mixed(ranks.of(p, p + HALF)) ^ ranks.of(p + HALF, p + 2 * HALF)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ranks.of(p, p + HALF).view(np.int64)), pa.array(ranks.of(p + HALF, p + 2 * HALF).view(np.int64)),
-                     pa.array(np.full(len(p), row)), pa.array(p), pa.array(single[k:k + (1 << 18)])],
-                    names=["rank", "next_rank", "row", "position", "single"])
+                    [pa.array(pair.view(np.int64)), pa.array(np.full(len(p), row), mask=decided[k:k + (1 << 18)]), pa.array(p)],
+                    names=["pair", "row", "first"])
 
 
 def _equal_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,13 +150,12 @@ def _equal_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     for batch in batches:
         if before is not None:
             batch = pa.Table.from_batches([before, batch]).combine_chunks().to_batches()[0]
-        a, b = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-        equal = (a[1:] == a[:-1]) & (b[1:] == b[:-1])
+        pair = batch.column(0).to_numpy()
+        equal = pair[1:] == pair[:-1]
         repeats = np.concatenate([[False], equal]) | np.concatenate([equal, [False]])
         # of the last row, only a repeat to its left is known; the next batch sees it again
-        keep = np.flatnonzero(repeats & batch.column(4).to_numpy(zero_copy_only=False))
-        if len(keep):
-            yield pa.RecordBatch.from_arrays([batch.column(2).take(pa.array(keep)), batch.column(3).take(pa.array(keep))], names=["row", "first"])
+        keep = pa.array(repeats & batch.column(1).is_valid().to_numpy(zero_copy_only=False))
+        yield batch.select([1, 2]).filter(keep)
         before = batch.slice(batch.num_rows - 1)
 
 
@@ -190,23 +189,24 @@ def _cut(text: str):
 _FOUND = pa.struct([("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept_sha256", pa.string())])
 
 
-def repeated_positions(docs: DataFrame) -> DataFrame:
-    """(row, first, last): positions in the texts of ``docs`` (row, text) where a repeated string starts."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+def repeated_positions(docs: DataFrame, text: str = "text") -> DataFrame:
+    """(row, first, last): positions in the texts of ``docs`` where a repeated string starts.  ``row`` numbers the texts."""
+    texts = docs.select("row", text)
+    size = texts.agg(F.sum(F.octet_length(text))).first()[0] or 0
     bits = bits_for(size // 40)
-    samples = merged(docs.mapInArrow(_sample_filter(bits), PARTS), bits)
-    runs = written(docs.mapInArrow(_runs(docs.sparkSession.sparkContext.broadcast(samples)),
+    samples = merged(texts.mapInArrow(_sample_filter(bits), PARTS), bits)
+    runs = written(texts.mapInArrow(_runs(docs.sparkSession.sparkContext.broadcast(samples)),
                                    "row long, sample long, rank long, first long, last long"), "runs")
-    ranks = written(runs.groupBy("sample", "rank").agg(F.count("*").alias("n"), F.min(F.struct("row", "first", "last")).alias("run")), "ranks")
-    decided = runs.join(ranks.where("n > 1").select("sample", "rank"), ["sample", "rank"]).select("row", "first", "last")
+    ranks = written(runs.groupBy("rank").agg(F.min("sample").alias("sample"), F.count("*").alias("n"),
+                                             F.min(F.struct("row", "first", "last")).alias("run")), "ranks")
+    decided = runs.join(ranks.where("n > 1").select("rank"), "rank").select("row", "first", "last")
     unclear = ranks.groupBy("sample").agg(F.count("*").alias("ranks"), F.min("n").alias("least")).where("ranks > 1 and least = 1")
     listed = (ranks.join(unclear.select("sample"), "sample").groupBy(F.col("run.row").alias("row"))
               .agg(F.collect_list(F.struct("run.first", "run.last", (F.col("n") == 1).alias("single"))).alias("runs")))
-    # equal rows have equal texts, and one of them is enough
-    texts = docs.join(listed.hint("merge"), "row").dropDuplicates(["row"]).select("row", "text", "runs")
-    ranked = texts.mapInArrow(_rank_pairs, "rank long, next_rank long, row long, position long, single boolean")
-    single = (ranked.repartition("rank", "next_rank").sortWithinPartitions("rank", "next_rank")
-              .mapInArrow(_equal_neighbours, "row long, first long"))
+    # all columns stay, so that this shuffle of the texts also serves the removal
+    texts = docs.join(listed.hint("merge"), "row").select("row", text, "runs", *[c for c in docs.columns if c not in ("row", text)])
+    ranked = texts.mapInArrow(_rank_pairs, "pair long, row long, first long")
+    single = ranked.repartition("pair").sortWithinPartitions("pair").mapInArrow(_equal_neighbours, "row long, first long")
     return decided.unionByName(single.select("row", "first", F.col("first").alias("last")))
 
 
@@ -219,10 +219,9 @@ def without_repeats(docs: DataFrame, text: str = "text", found: str = "_repeats"
     if found in docs.columns:
         raise ValueError(f"column {found} exists already")
     # equal rows get equal numbers, which is right: they repeat each other
-    row = F.xxhash64("doc_id", text)
-    marked = repeated_positions(docs.select(row.alias("row"), F.col(text).alias("text"))).groupBy(F.col("row").alias("_row")).agg(
-        F.collect_list(F.struct("first", "last")).alias(found))
-    joined = docs.join(marked.hint("merge"), row == F.col("_row"), "left").select(*docs.columns, found)
+    numbered = docs.select(F.xxhash64("doc_id", text).alias("row"), *[F.col(c).alias(f"_{i}") for i, c in enumerate(docs.columns)])
+    marked = repeated_positions(numbered, f"_{docs.columns.index(text)}").groupBy("row").agg(F.collect_list(F.struct("first", "last")).alias(found))
+    joined = numbered.join(marked.hint("merge"), "row", "left").select(*[F.col(f"_{i}").alias(c) for i, c in enumerate(docs.columns)], found)
     schema = docs.withColumn(text, F.lit(None).cast("binary")).withColumn(found, F.lit(None).cast(
         "struct<n_bytes: long, n_removed: long, n_spans: long, kept_sha256: string>")).schema
     return joined.mapInArrow(_cut(text), schema)
