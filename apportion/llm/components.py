@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from .shared import written
 
+#: Links that one task writes at least, if there are so many.
+ROWS = 500_000
+
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     """Every edge from either end, made in one pass."""
@@ -36,10 +39,11 @@ def _star(pairs: DataFrame, larger_only: bool) -> DataFrame:
 
 def components(edges: DataFrame) -> DataFrame:
     """(node, component) for every node of the edges (u, v); the component is its smallest node."""
-    edges = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where("u != v").distinct()
-    before = None
+    edges = written(edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where("u != v").distinct(), "links")
+    before, parts = None, max(8, edges.count() // ROWS)  # few links need few tasks and files
     while True:
-        edges = written(_star(_star(_both_ways(edges), True).select(F.col("u").alias("node"), F.col("v").alias("other")), False), "stars")
+        larger = _star(_both_ways(edges), True).select(F.col("u").alias("node"), F.col("v").alias("other"))
+        edges = written(_star(larger, False).coalesce(parts), "stars")
         state = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
         if state == before:
             break
