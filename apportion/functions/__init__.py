@@ -1,21 +0,0 @@
-"""Column-expression helpers: missing-value rules, rounding and planar geometry."""
-
-from apportion.functions.columns import (
-    as_text,
-    choose,
-    half_even_share,
-    label,
-    positive,
-    same_keys_residual,
-    strict_sum,
-)
-
-__all__ = [
-    "as_text",
-    "choose",
-    "half_even_share",
-    "label",
-    "positive",
-    "same_keys_residual",
-    "strict_sum",
-]

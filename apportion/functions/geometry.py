@@ -127,24 +127,35 @@ def segments_touch_sql(e: str, f: str) -> str:
     )
 
 
-def closed_regions_meet(a_edges: str, b_edges: str) -> Column:
-    """Column: the closed regions of two polygons, given as edge arrays, share a point.
+def corners_sql(rings: str) -> str:
+    """SQL: the first vertex of every ring."""
+    return f"transform(filter({rings}, r -> size(r) > 0), r -> r[0])"
 
-    Either two boundary edges share a point, or, with disjoint boundaries, a
-    vertex of one lies inside the other (so one region holds the other).  A
+
+def closed_regions_meet(a_edges: str, a_corners: str, b_edges: str, b_corners: str) -> Column:
+    """Column: the closed regions of two polygons share a point.
+
+    Either two boundary edges share a point, or, with disjoint boundaries, some
+    ring of one lies inside the other, which one vertex of each ring shows.  A
     polygon lying wholly in the other's hole fails both tests.
     """
     edges_meet = f"exists({a_edges}, e -> exists({b_edges}, f -> {segments_touch_sql('e', 'f')}))"
-    a_in_b = contains_edges_sql(f"{a_edges}[0].ax", f"{a_edges}[0].ay", b_edges, "g")
-    b_in_a = contains_edges_sql(f"{b_edges}[0].ax", f"{b_edges}[0].ay", a_edges, "h")
+    a_in_b = f"exists({a_corners}, p -> {contains_edges_sql('p.x', 'p.y', b_edges, 'g')})"
+    b_in_a = f"exists({b_corners}, q -> {contains_edges_sql('q.x', 'q.y', a_edges, 'h')})"
     return F.expr(f"({edges_meet}) OR {a_in_b} OR {b_in_a}")
 
 
+# Distance of the point just inside a ring from its edge, as a share of the edge's length.
+NUDGE = 1e-6
+
+
 def ring_moments(rings: str) -> Column:
     """Column array of struct(a, mx, my, hole) per ring: signed area, first moments, hole flag.
 
     Moments are taken relative to the polygon's first vertex, for precision.  A
-    ring nested in an odd number of the polygon's other rings is a hole.
+    ring nested in an odd number of the polygon's other rings is a hole.  It is
+    judged at a point just inside it, beside the middle of its first edge, since
+    its vertices may lie on other rings.
     """
     x0, y0 = f"{rings}[0][0].x", f"{rings}[0][0].y"
     terms = (
@@ -153,8 +164,13 @@ def ring_moments(rings: str) -> Column:
         f"'x2', r[k + 1].x - {x0}, 'y2', r[k + 1].y - {y0}))"
     )
     cross = "(t.x1 * t.y2 - t.x2 * t.y1)"
-    depth = (f"size(filter(sequence(0, size({rings}) - 1), j -> j <> i AND "
-             f"({crossings_sql('r[0].x', 'r[0].y', f'array({rings}[j])', tag='d')}) % 2 = 1))")
+    turn = f"sign(aggregate({terms}, 0D, (acc, t) -> acc + {cross}))"
+    edges = "filter(sequence(0, greatest(size(r) - 2, 0)), k -> k + 1 < size(r) AND (r[k].x <> r[k + 1].x OR r[k].y <> r[k + 1].y))"
+    inner = (f"transform(array(named_struct('s', {turn} * {NUDGE}D, 'k', coalesce(get({edges}, 0), 0))), n -> named_struct("
+             "'x', (r[n.k].x + r[n.k + 1].x) / 2 - n.s * (r[n.k + 1].y - r[n.k].y), "
+             "'y', (r[n.k].y + r[n.k + 1].y) / 2 + n.s * (r[n.k + 1].x - r[n.k].x)))[0]")
+    depth = (f"transform(array({inner}), m -> size(filter(sequence(0, size({rings}) - 1), j -> j <> i AND "
+             f"({crossings_sql('m.x', 'm.y', f'array({rings}[j])', tag='d')}) % 2 = 1)))[0]")
     return F.expr(
         f"transform({rings}, (r, i) -> named_struct("
         f"'a', aggregate({terms}, 0D, (acc, t) -> acc + {cross}) / 2, "

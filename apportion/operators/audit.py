@@ -10,7 +10,9 @@ compare with the source are joined on a small aggregated side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from apportion.functions.columns import positive, strict_sum
@@ -52,11 +54,11 @@ def ratio_sums(rows: DataFrame) -> DataFrame:
 def audit_null_ratios(rows: DataFrame) -> DataFrame:
     """Every row of each block that has a missing household ratio.
 
-    The blocks with a missing ratio are found by one aggregation and joined back
-    with a semi-join; rows keep their multiplicity.
+    A window over the block marks them, so the rows are made once; they keep their
+    multiplicity.
     """
-    bad = rows.where(F.col("rxHHpop").isNull()).select("GEOID10").distinct()
-    return rows.join(bad, "GEOID10", "left_semi")
+    missing = F.max(F.col("rxHHpop").isNull()).over(Window.partitionBy("GEOID10"))
+    return rows.withColumn("_missing", missing).where("_missing").drop("_missing")
 
 
 def zero_null_ratios(rows: DataFrame, hhp: str) -> DataFrame:
@@ -98,9 +100,9 @@ def audit_ratio_closure(rows: DataFrame, gq: str, tolerance: float = 0.01) -> Da
         F.max(gq).alias(gq),
     )
     has_gq = positive(gq)
-    tol = F.lit(tolerance)
-    hh_ok = F.abs(F.col("hh_sum") - 1) <= tol
-    gq_ok = F.abs(F.col("gq_sum") - 1) <= tol
+    # as decimals, so that sums of exactly 0.99 and 1.01 are within 0.01
+    near_one = lambda c: F.abs(F.col(c).cast(EXACT) - 1) <= F.lit(Decimal(str(tolerance)))
+    hh_ok, gq_ok = near_one("hh_sum"), near_one("gq_sum")
     status = (
         F.when(F.col("hh_sum").isNull() | (has_gq & F.col("gq_sum").isNull()), F.lit("missing"))
         .when(hh_ok & (~has_gq | gq_ok), F.lit("ok"))

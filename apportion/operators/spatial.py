@@ -85,22 +85,23 @@ def tag_points(points: DataFrame, blocks: DataFrame | None, zones: DataFrame | N
     when ``blocks`` is given, and ``CNTYNAME, code, CityID`` once per distinct
     key set of the containing zones (one null row if none) when ``zones`` is
     given.  Each side is a left join on the grid cell, so every point is kept;
-    a point without coordinates matches nothing.  When the polygon side is
-    shuffled rather than broadcast, the per-point minimum and distinct that
-    follow reuse the cell partitioning of the join.
+    a point without coordinates matches nothing.  The per-point minimum and
+    distinct group by the point's own columns, not by its cell, so a cell that
+    holds many points can be split.
     """
     cols = points.columns
     out = point_cells(points, cell)
     if blocks is not None:
         b = polygon_cells(blocks.select("GEOID10", "rings"), cell, "b_")
         out = (_join_points(out, b.withColumnRenamed("GEOID10", "b_GEOID10"), "b_")
-               .groupBy("gx", "gy", *cols)
-               .agg(F.min("b_GEOID10").alias("GEOID10")))
+               .groupBy(*cols).agg(F.min("b_GEOID10").alias("GEOID10")))
+        if zones is not None:
+            out = point_cells(out, cell)
     if zones is not None:
         z = polygon_cells(zones.select("CNTYNAME", "code", "CityID", "rings"), cell, "z_")
         z = z.select(*[F.col(c).alias("z_" + c) for c in ("CNTYNAME", "code", "CityID")],
                      *[c for c in z.columns if c.startswith("z_")], "rings")
-        keep = list(out.columns)
+        keep = [c for c in out.columns if c not in ("gx", "gy")]
         out = (_join_points(out, z, "z_")
                .select(*keep, "z_CNTYNAME", "z_code", "z_CityID").distinct()
                .withColumnRenamed("z_CNTYNAME", "CNTYNAME")
@@ -109,24 +110,33 @@ def tag_points(points: DataFrame, blocks: DataFrame | None, zones: DataFrame | N
     return out.drop("gx", "gy")
 
 
+def _boxed_cells(polygons: DataFrame, key: str, cell: float, prefix: str) -> DataFrame:
+    """Key, bounding box and one grid cell per row; nothing that grows with the polygon."""
+    box = {prefix + n: c for n, c in G.bbox("rings").items()}
+    return polygons.select(key, *[c.alias(n) for n, c in box.items()],
+                           F.explode(F.expr(G.box_cells_sql(f"({G.ring_boxes_sql('rings')})", cell))).alias("_cell"))
+
+
 def blocks_meeting_zones(blocks: DataFrame, zones: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
     """Block ids whose closed region shares a point with some zone's closed region.
 
-    Block and zone cells are equi-joined; each (block, zone) pair is tested only
-    in the smallest cell both cover, so no pair is tested twice.  Two closed
+    Cells carry only ids and boxes; they are reduced to distinct (block, zone) pairs
+    before the edges are attached by id, so each pair is tested once.  Two closed
     regions that share a point share it inside a ring box of each, hence inside
     a cell both cover.
     """
-    b = polygon_cells(blocks.select("GEOID10", "rings"), cell, "b_").drop("rings")
-    z = polygon_cells(zones.select("zone_id", "rings"), cell, "z_").drop("rings")
+    b, z = _boxed_cells(blocks, "GEOID10", cell, "b_"), _boxed_cells(zones, "zone_id", cell, "z_")
     overlap = ((F.col("b_minx") <= F.col("z_maxx")) & (F.col("z_minx") <= F.col("b_maxx"))
                & (F.col("b_miny") <= F.col("z_maxy")) & (F.col("z_miny") <= F.col("b_maxy")))
-    first_common = F.expr("array_min(array_intersect(b_cells, z_cells))")
-    here = F.struct(F.col("b_gx").alias("gx"), F.col("b_gy").alias("gy"))
-    cond = ((b["b_gx"] == z["z_gx"]) & (b["b_gy"] == z["z_gy"]) & overlap
-            & (first_common == here)
-            & G.closed_regions_meet("b_edges", "z_edges"))
-    return b.join(z, cond, "inner").select("GEOID10").distinct()
+    pairs = b.join(z, "_cell").where(overlap).select("GEOID10", "zone_id").distinct()
+
+    def shapes(polygons: DataFrame, key: str, prefix: str) -> DataFrame:
+        return polygons.select(key, F.expr(G.edges_sql("rings")).alias(prefix + "edges"),
+                               F.expr(G.corners_sql("rings")).alias(prefix + "corners"))
+
+    # blocks are small; the zones' long edge arrays come last and are not shuffled again
+    shaped = pairs.join(shapes(blocks, "GEOID10", "b_"), "GEOID10").join(shapes(zones, "zone_id", "z_"), "zone_id")
+    return shaped.where(G.closed_regions_meet("b_edges", "b_corners", "z_edges", "z_corners")).select("GEOID10").distinct()
 
 
 def centroids(blocks: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from apportion.sources.tables import (
     PARCELS,
     read_table,
     scan_inputs as scan_staged,
+    table_path,
 )
 from apportion.sources.text import read_buildings_csv, read_estimates_csv
 from apportion.sources.workspace import output_root
@@ -46,7 +47,7 @@ STAGED_TABLES = (ESTIMATES, PARCELS, BUILDINGS, AOI_BLOCKS, CENTROID_ZONES, GQ_P
 
 
 def staged_path(spark: SparkSession, name: str) -> str:
-    return f"{output_root(spark)}/staged/{name}"
+    return table_path(f"{output_root(spark)}/staged", name)
 
 
 def stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -74,6 +75,8 @@ def ingest_parcels_dbf(spark: SparkSession, dbf_path: str, out_path: str,
 def stage_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage the six input tables of a run and report the rows of each staged copy.
 
+    Runs can read the folder ``staged`` below the output root as their tables.
+
     Every table is copied to its own folder below the staging root (a rerun
     replaces the copy); the copies are written as concurrent jobs, and the
     counts are taken from the staged copies in one union of single-row

@@ -5,9 +5,8 @@ A run plans the allocation lazily, then performs a few actions:
 1. the piece table (buildings aggregated to parcels, parcels to pieces) is
    checkpointed to the shared folder, so the largest scan happens once and the
    later actions start from it, also after an executor is lost;
-2. the allocation is written under ``allocation/project=<p>/year=<y>`` with
-   dynamic partition overwrite: a rerun, also after a stop part-way, replaces
-   only that project and year, and a stopped write leaves only staging files;
+2. the allocation is written under ``allocation/project=<p>/year=<y>``: a rerun, also
+   after a stop part-way, replaces only that project and year;
 3. the three review lists are written, one dataset per kind named by the mode
    prefix and the kind, together with the source county totals (these writes
    run as concurrent jobs);
@@ -55,7 +54,7 @@ def worklists(alloc: A.Allocation) -> dict[str, DataFrame]:
 
     bnoprcl: blocks without parcels; bnoed_split: undeveloped blocks in several
     zones with their zone count; gqsplit: candidate pieces of split blocks with
-    group quarters.  Block-level kinds carry missing keys.
+    group quarters, with gqyes 0 for the analyst to mark.  Block-level kinds carry missing keys.
     """
     s = alloc.settings
     prep = alloc.prepared
@@ -68,7 +67,7 @@ def worklists(alloc: A.Allocation) -> dict[str, DataFrame]:
     cand = A.gq_candidates(alloc)
     keys = [F.col(b) if b in cand.columns else F.lit(None).cast("string").alias(b) for b in _report3(s)]
     gqsplit = cand.select(F.lit("gqsplit").alias("kind"), "GEOID10", *keys,
-                          F.lit(None).cast("bigint").alias("pieces"))
+                          F.lit(None).cast("bigint").alias("pieces"), "gqyes")
     return {"bnoprcl": bnoprcl, "bnoed_split": bnoed, "gqsplit": gqsplit}
 
 
@@ -77,14 +76,14 @@ def _report3(s: Settings) -> list[str]:
     return ["bCOUNTY", "bSecField", "bSecField2"]
 
 
-def _write_all(writes: list[tuple[DataFrame, str, list[str]]]) -> None:
+def _write_all(writes: list[tuple[DataFrame, str]], project: str, year: int) -> None:
     """Run independent writes as concurrent Spark jobs and wait for all of them.
 
     Each write is its own job; submitting them from driver threads lets the
     scheduler overlap small jobs instead of running them one after another.
     """
     with ThreadPoolExecutor(max_workers=max(1, min(len(writes), 4))) as pool:
-        for f in [pool.submit(sinks.write_partitions, df, path, parts) for df, path, parts in writes]:
+        for f in [pool.submit(sinks.write_partition, df, path, project=project, year=year) for df, path in writes]:
             f.result()
 
 
@@ -98,33 +97,25 @@ def run_allocation(spark: SparkSession, tables_dir: str, mode: int, *, year: int
     alloc = _checkpointed(inputs, s)
     hhp, gq = s.measure("HHP"), s.measure("GQ")
 
-    def tagged(df):
-        return df.select(F.lit(project).alias("project"), F.lit(year).alias("year"), "*")
-
     alloc_path = f"{root}/{s.prefix}/allocation"
     lists = {kind: f"{root}/{s.prefix}/worklists/{s.prefix}{kind}" for kind in ("bnoprcl", "bnoed_split", "gqsplit")}
     audits = {name: f"{root}/{s.prefix}/audits/{name}" for name in
-              ("household_totals", "gq_totals", "source_county_totals", "allocated_county_totals")}
+              ("household_totals", "gq_totals", "null_ratios", "source_county_totals", "allocated_county_totals")}
 
     # first wave: everything that reads the checkpointed pieces
     source = V.source_county_totals(
         alloc.prepared.blocks.select("COUNTYFP10", F.col("HHP").alias(hhp), F.col("GQ").alias(gq)), hhp, gq)
-    first = [(tagged(alloc.result()), alloc_path, ["project", "year"]),
-             (tagged(source), audits["source_county_totals"], ["project", "year"])]
-    first += [(df.withColumn("year", F.lit(year)), lists[kind], ["year"])
-              for kind, df in worklists(alloc).items()]
-    _write_all(first)
+    first = [(alloc.result(), alloc_path), (source, audits["source_county_totals"])]
+    _write_all(first + [(df, lists[kind]) for kind, df in worklists(alloc).items()], project, year)
 
     # second wave: audits of the written allocation
     written = sinks.read_partition(spark, alloc_path, project=project, year=year)
-    second = [
-        (tagged(V.audit_totals(written, "splitblkHHpop", hhp, "sum_splitblkHHpop")),
-         audits["household_totals"], ["project", "year"]),
-        (tagged(V.audit_totals(written, "splitblkGQpop", gq, "sum_splitblkGQpop")),
-         audits["gq_totals"], ["project", "year"]),
-        (tagged(V.allocated_county_totals(written)), audits["allocated_county_totals"], ["project", "year"]),
-    ]
-    _write_all(second)
+    _write_all([
+        (V.audit_totals(written, "splitblkHHpop", hhp, "sum_splitblkHHpop"), audits["household_totals"]),
+        (V.audit_totals(written, "splitblkGQpop", gq, "sum_splitblkGQpop"), audits["gq_totals"]),
+        (V.audit_null_ratios(written.drop("project", "year")), audits["null_ratios"]),
+        (V.allocated_county_totals(written), audits["allocated_county_totals"]),
+    ], project, year)
     return RunOutput(written.drop("project", "year"), alloc_path, lists, audits)
 
 
@@ -164,8 +155,7 @@ def write_allocation(spark: SparkSession, tables_dir: str, project: str = "hctju
     root = output_root(spark)
     alloc = A.allocate(load_inputs(spark, tables_dir, aoi=False), s)
     path = f"{root}/{s.prefix}/allocation"
-    table = alloc.result().select(F.lit(project).alias("project"), F.lit(2010).alias("year"), "*")
-    sinks.write_partitions(table, path, ["project", "year"])
+    sinks.write_partition(alloc.result(), path, project=project, year=2010)
     return sinks.read_partition(spark, path, project=project, year=2010)
 
 
@@ -173,12 +163,12 @@ def write_worklists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the three review lists of the 2010 mode 6 run and return them together."""
     s = settings_for(6, 2010)
     root = output_root(spark)
-    alloc = A.allocate(load_inputs(spark, tables_dir, aoi=False), s)
+    alloc = _checkpointed(load_inputs(spark, tables_dir, aoi=False), s)
     out = None
     for kind, df in worklists(alloc).items():
         path = f"{root}/{s.prefix}/worklists/{s.prefix}{kind}"
-        sinks.write_partitions(df.withColumn("year", F.lit(2010)), path, ["year"])
-        back = sinks.read_partition(spark, path, year=2010).drop("year")
+        sinks.write_partition(df, path, project=s.prefix, year=2010)
+        back = sinks.read_partition(spark, path, project=s.prefix, year=2010).drop("project", "year", "gqyes")
         out = back if out is None else out.unionByName(back)
     return out
 

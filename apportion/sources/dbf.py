@@ -16,7 +16,6 @@ passing through floating point.  A path may name one file or a folder of
 
 from __future__ import annotations
 
-import os
 import struct
 import sys
 from dataclasses import dataclass
@@ -47,9 +46,17 @@ class Header:
     fields: tuple[Field, ...]
 
 
+def file_system(path: str):
+    """The file system of a path or URI, and the path within it."""
+    from pyarrow import fs
+
+    return fs.FileSystem.from_uri(path) if ":/" in path else (fs.LocalFileSystem(), path)
+
+
 def read_header(path: str) -> Header:
     """Parse the header of one dBASE file (version 3 layout)."""
-    with open(path, "rb") as f:
+    files, name = file_system(path)
+    with files.open_input_file(name) as f:
         head = f.read(32)
         records, header_length, record_length = struct.unpack("<IHH", head[4:12])
         fields = []
@@ -82,9 +89,14 @@ def spark_type(field: Field) -> str:
 
 
 def dbf_files(path: str) -> list[str]:
-    if os.path.isdir(path):
-        return sorted(os.path.join(path, n) for n in os.listdir(path) if n.lower().endswith(".dbf"))
-    return [path]
+    """The file itself, or the .dbf files of a folder, named like ``path``."""
+    from pyarrow import fs
+
+    files, name = file_system(path)
+    if files.get_file_info(name).type != fs.FileType.Directory:
+        return [path]
+    found = files.get_file_info(fs.FileSelector(name))
+    return sorted(f"{path.rstrip('/')}/{x.base_name}" for x in found if x.base_name.lower().endswith(".dbf"))
 
 
 class RecordRange(InputPartition):
@@ -117,10 +129,13 @@ class DbfReader(DataSourceReader):
         if partition.count == 0:
             return
         h = read_header(partition.path)
-        with open(partition.path, "rb") as f:
+        files, name = file_system(partition.path)
+        with files.open_input_file(name) as f:
             f.seek(h.header_length + partition.start * h.record_length)
             buf = f.read(partition.count * h.record_length)
-        n = len(buf) // h.record_length
+        n = partition.count
+        if len(buf) < n * h.record_length:
+            raise ValueError(f"{partition.path} is cut short: its header names {h.records} records")
         rec = np.frombuffer(buf[: n * h.record_length], dtype=np.uint8).reshape(n, h.record_length)
         live = rec[rec[:, 0] != ord("*")]
         by_name = {fd.name: fd for fd in h.fields}

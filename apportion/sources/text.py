@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 # Id columns of the block estimates extract; every later column is a measure.
 ESTIMATE_ID_COLUMNS = ("GEOID10", "STATEFP10", "COUNTYFP10", "TRACTCE10", "BLOCKCE10")
 
+# Decimal numbers; a cast alone would also take 5D, 0x1p3 and NaN.
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
 # Columns and types of the buildings inventory.
 BUILDING_COLUMNS = (
     ("building_id", "bigint"),
@@ -37,7 +40,7 @@ def read_estimates_csv(spark: SparkSession, path: str,
     """Block estimates: id codes as text, every other column as a double."""
     raw = read_text_csv(spark, path)
     return raw.select(*[
-        F.col(c) if c in id_columns else F.col(c).try_cast("double").alias(c)
+        F.col(c) if c in id_columns else F.when(F.col(c).rlike(NUMBER), F.col(c).try_cast("double")).alias(c)
         for c in raw.columns
     ])
 

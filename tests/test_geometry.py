@@ -106,17 +106,29 @@ def test_centroids_made_up(shapes):
     assert got["flat"] == (0.0, None, None)      # degenerate: no area, no centroid
 
 
+def test_centroids_of_touching_rings(spark):
+    # made up: two shells that share an edge, and a hole that touches its shell's corner
+    shapes = {"shells": [square(0, 0, 100), [(100, 0), (100, 100), (150, 100), (150, 0), (100, 0)]],
+              "hole": [square(0, 0, 100), [(0, 0), (40, 10), (40, 40), (10, 40), (0, 0)]]}
+    blocks = spark.createDataFrame([(k, as_struct(v)) for k, v in shapes.items()],
+                                   "GEOID10 string, rings array<array<struct<x: double, y: double>>>")
+    got = {r.GEOID10: (r.area, r.cx, r.cy) for r in S.centroids(blocks).collect()}
+    assert got["shells"] == pytest.approx((15000, 75, 50))
+    assert got["hole"][0] == pytest.approx(10000 - 1200)
+
+
 def test_regions_meet_made_up(spark):
     zones = spark.createDataFrame(
         [(1, "K", "A", 1, as_struct([square(200, 0, 50)])),           # touches b01 along an edge
          (2, "K", "B", 2, as_struct([square(45, 45, 5)])),            # inside the hole: only i1
-         (3, "K", "C", 3, as_struct([square(90, 190, 200)]))],        # overlaps b10 and b11
+         (3, "K", "C", 3, as_struct([square(90, 190, 200)])),         # overlaps b10 and b11
+         (4, "K", "D", 4, as_struct([square(390, -10, 80)]))],        # holds the second shell of "two"
         "zone_id long, CNTYNAME string, code string, CityID long, "
         "rings array<array<struct<x: double, y: double>>>")
     blocks = spark.createDataFrame([(k, as_struct(v)) for k, v in BLOCKS.items()],
                                    "GEOID10 string, rings array<array<struct<x: double, y: double>>>")
     got = sorted(r.GEOID10 for r in S.blocks_meeting_zones(blocks, zones, cell=70.0).collect())
-    assert got == ["b01", "b10", "b11", "i1"]
+    assert got == ["b01", "b10", "b11", "i1", "two"]
 
 
 def _segments_touch(p1, p2, q1, q2) -> bool:
@@ -140,7 +152,7 @@ def meet(a, b) -> bool:
     eb = [(r[i], r[i + 1]) for r in b for i in range(len(r) - 1)]
     if any(_segments_touch(p1, p2, q1, q2) for p1, p2 in ea for q1, q2 in eb):
         return True
-    return inside(*a[0][0], b) or inside(*b[0][0], a)
+    return any(inside(*r[0], b) for r in a) or any(inside(*r[0], a) for r in b)
 
 
 @pytest.fixture(scope="module")

@@ -130,3 +130,40 @@ def test_scan_inputs_on_tables(spark):
     rows = {r.table: (r.rows, r.missing) for r in scan_inputs(spark, data_dir("sf0.001")).collect()}
     assert set(rows) == {"block_estimates", "buildings", "parcels"}
     assert all(m == [] for _, m in rows.values())
+
+
+def test_empty_result_replaces_a_partition(spark, tmp_path):
+    root = str(tmp_path / "lists")
+    rows = spark.createDataFrame([(1,)], "v int")
+    for project in ("007", "1e3"):
+        sinks.write_partition(rows, root, project=project, year=2010)
+    sinks.write_partition(rows.limit(0), root, project="007", year=2010)
+    assert sinks.read_partition(spark, root, project="007", year=2010).count() == 0
+    assert sinks.read_partition(spark, root, project="1e3", year=2010).first() == ("1e3", 2010, 1)
+
+
+def test_only_decimal_numbers_are_numbers(spark, tmp_path):
+    from apportion.sources.text import read_estimates_csv
+
+    texts = ["5D", "0x1p3", "NaN", "NA", "1.5", "-2e1", ".5", " 7 "]
+    (tmp_path / "a.csv").write_text("GEOID10,POP2010\n" + "".join(f"0{i},{t}\n" for i, t in enumerate(texts)))
+    got = {r.GEOID10: r.POP2010 for r in read_estimates_csv(spark, str(tmp_path / "a.csv")).collect()}
+    assert [got[f"0{i}"] for i in range(8)] == [None, None, None, None, 1.5, -20.0, 0.5, 7.0]
+
+
+def test_run_reads_staged_tables(spark, data_root):
+    from apportion.plans import ingest, runs
+    from apportion.sources.workspace import output_root
+
+    source = f"{data_root}/sf0.001"
+    ingest.stage_tables(spark, source)
+    rows = lambda d: sorted(map(str, runs.run_allocation(spark, d, 6, project="007").allocation.collect()))
+    assert rows(f"{output_root(spark)}/staged") == rows(source)
+
+
+def test_ratio_sums_on_the_boundary(spark):
+    from apportion.operators.audit import audit_ratio_closure
+
+    rows = [("a", 0.33)] * 3 + [("b", 0.505)] * 2 + [("c", 0.989)]
+    table = spark.createDataFrame([(k, x, 0.0, 0.0) for k, x in rows], "GEOID10 string, rxHHpop double, rxGQpop double, GQ2010 double")
+    assert {r.GEOID10: r.status for r in audit_ratio_closure(table, "GQ2010").collect()} == {"a": "ok", "b": "ok", "c": "off"}
