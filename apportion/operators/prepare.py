@@ -192,22 +192,6 @@ def block_summary(piece_rows: DataFrame) -> DataFrame:
     return piece_rows.select("GEOID10", PARCEL_ROWS, BLOCK_UNITS, N_PIECES).dropDuplicates(["GEOID10"])
 
 
-def block_profile(blocks: DataFrame, development: DataFrame, s: Settings) -> DataFrame:
-    """Inhabited blocks with parcel count and units; both null without parcels."""
-    return blocks.join(development, "GEOID10", "left").select(
-        "GEOID10", PARCEL_ROWS, BLOCK_UNITS, s.measure("HU"), s.measure("GQ")
-    )
-
-
-def piece_frame(blocks: DataFrame, pairs: DataFrame, s: Settings) -> DataFrame:
-    """One row per inhabited block and zone; a block without parcels gets one null-key row."""
-    from apportion.config import MEASURES
-    return blocks.join(pairs, "GEOID10", "left").select(
-        "GEOID10", *s.key_names, *[s.measure(m) for m in MEASURES],
-        F.lit(0.0).alias("rxHHpop"), F.lit(0.0).alias("rxGQpop"),
-    )
-
-
 def normalize_lookup(lookup: DataFrame, s: Settings, prefix: str = "b") -> DataFrame:
     """Centroid lookup as block id plus zone keys as text, named ``prefix + key``."""
     return lookup.select(
