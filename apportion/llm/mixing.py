@@ -1,7 +1,7 @@
 """Language-model scores by logistic mixing of hashed-context bit predictors.
 
 The model predicts the bytes of a text bit by bit.  Its predictors are counts of ones
-and zeros after the last one to four bytes, kept in one hashed table.  A gate, the
+and zeros after the last two, four and five bytes, kept in one hashed table.  A gate, the
 number of contexts seen before and the place of the bit in its byte, chooses the
 weights by which their log odds are mixed, and a map from mixed odds to observed
 frequencies refines the result.
@@ -34,15 +34,17 @@ from .shared import table, written
 from .words import mixed, words_of
 
 FOLDS, HELD_OUT = 7, 2
-ORDERS = 4
+#: Lengths in bytes of the contexts.
+LENGTHS = (2, 4, 5)
+ORDERS, LONGEST = len(LENGTHS), max(LENGTHS)
 #: Slots of the hashed table of bit counts.
-SLOTS = 1 << 22
+SLOTS = 1 << 23
 BLOCK = 1 << 16
 #: Bytes of text that are predicted before they are counted: few at first, then more and more.
 FIRST_BLOCK, LAST_BLOCK = 1 << 16, 4 << 20
 #: Words whose counts are broadcast.
 FREQUENT = 1 << 18
-STEPS, DAMPING = 1, 20.0
+DAMPING = 20.0
 BUCKETS = 64
 #: Stands for the end of a text in the word counts.
 END = np.uint64(0)
@@ -51,16 +53,20 @@ _GATES = (ORDERS + 1) * 8
 
 
 def _grams(texts: list[bytes]) -> np.ndarray:
-    """Each byte of the texts, and a zero byte after each text, with the bytes before it, as one number."""
-    before = bytes(ORDERS)  # keeps the first bytes of a text apart from the text before
+    """Each byte of the texts, and a zero byte after each text, with the bytes before it, as one number.
+
+    The byte itself is the lowest one, the byte just before it the highest: in sorted
+    order, texts that share a context of any length stand together.
+    """
+    before = bytes(LONGEST)  # keeps the first bytes of a text apart from the text before
     data = np.frombuffer(b"".join(before + t.lower() + b"\0" for t in texts), np.uint8)
     out = np.zeros(len(data), np.uint64)
-    for back in range(ORDERS + 1):
-        out[back:] |= data[:len(data) - back].astype(np.uint64) << np.uint64(8 * back)
-    lengths = np.fromiter((len(t) + ORDERS + 1 for t in texts), np.int64, len(texts))
+    for back in range(LONGEST + 1):
+        out[back:] |= data[:len(data) - back].astype(np.uint64) << np.uint64(8 * (LONGEST + 1 - back) if back else 0)
+    lengths = np.fromiter((len(t) + LONGEST + 1 for t in texts), np.int64, len(texts))
     real = np.ones(len(data), bool)
     starts = np.cumsum(lengths) - lengths
-    for k in range(ORDERS):
+    for k in range(LONGEST):
         real[starts + k] = False
     return out[real]
 
@@ -69,10 +75,10 @@ def _slots(grams: np.ndarray, bit: int) -> np.ndarray:
     """Slot of every context for one bit of the last byte, after its higher bits."""
     known = (grams & np.uint64(0xFF)) >> np.uint64(8 - bit) | np.uint64(1 << bit)
     out = np.empty((ORDERS, len(grams)), np.int64)
-    for order in range(1, ORDERS + 1):
-        context = (grams >> np.uint64(8)) & np.uint64((1 << 8 * order) - 1)
-        key = (context << np.uint64(8) | known) * np.uint64(8) + np.uint64(order)
-        out[order - 1] = (key * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(42)).astype(np.int64)
+    for i, length in enumerate(LENGTHS):
+        context = grams >> np.uint64(8 * (LONGEST + 1 - length))
+        key = (context << np.uint64(8) | known) * np.uint64(8) + np.uint64(length)
+        out[i] = (key * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(41)).astype(np.int64)
     return out
 
 
@@ -88,46 +94,55 @@ class Mixer:
         self.weights = np.full((_GATES, ORDERS), 0.3, np.float32) if weights is None else weights
         self.refined = np.zeros((2, _GATES * BUCKETS)) if refined is None else refined
 
-    def mixed(self, odds: np.ndarray, bit: int) -> tuple[np.ndarray, np.ndarray]:
-        gate = (odds != 0).sum(axis=0) * 8 + bit
-        return gate, np.clip(np.einsum("og,go->g", odds, self.weights[gate]), -12, 12)
+    def mixed(self, odds: np.ndarray, bit: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each gate in use: its number, its cases, their log odds by context, and the mixed odds."""
+        seen = np.count_nonzero(odds, axis=0)
+        for contexts in range(ORDERS + 1):
+            at = np.flatnonzero(seen == contexts)
+            if len(at):
+                gate, own = contexts * 8 + bit, odds[:, at]
+                yield gate, at, own, self.odds(gate, own)
+
+    def odds(self, gate: int, own: np.ndarray) -> np.ndarray:
+        # einsum stays on this task's core, where a matrix product would start threads
+        return np.clip(np.einsum("o,on->n", self.weights[gate], own), -12, 12)
 
     @staticmethod
-    def bucket(gate: np.ndarray, z: np.ndarray) -> np.ndarray:
+    def bucket(gate: int, z: np.ndarray) -> np.ndarray:
         return gate * BUCKETS + ((z + 12) * ((BUCKETS - 1) / 24)).astype(np.int64)
 
     def learn(self, odds: np.ndarray, bit: int, ones: np.ndarray, n: np.ndarray) -> None:
-        """Correct weights by the error on bits that were one in ``ones`` of ``n`` cases: damped Newton steps by gate."""
-        sums = lambda x: np.bincount(gate, x, minlength=_GATES)
-        for _ in range(STEPS):
-            gate, z = self.mixed(odds, bit)
+        """Correct weights by the error on bits that were one in ``ones`` of ``n`` cases: one damped Newton step by gate."""
+        self.refined.reshape(2, _GATES, BUCKETS)[:, bit::8] *= 0.5  # what was seen with fewer counts fades
+        for gate, at, own, z in self.mixed(odds, bit):
+            one, cases = ones[at], n[at]
             p = 1 / (1 + np.exp(-z))
-            slope = np.stack([sums((ones - n * p) * x) for x in odds], axis=1)
-            bend = np.zeros((_GATES, ORDERS, ORDERS))
-            spread = n * p * (1 - p)
-            for i in range(ORDERS):
-                for j in range(i + 1):
-                    bend[:, i, j] = bend[:, j, i] = sums(spread * odds[i] * odds[j])
-            step = np.linalg.solve(bend + DAMPING * np.eye(ORDERS), slope[..., None])[..., 0]
-            self.weights += np.clip(step, -0.3, 0.3).astype(np.float32)
-        gate, z = self.mixed(odds, bit)
-        at = self.bucket(gate, z)
-        for side, x in enumerate((n - ones, ones)):
-            # what was seen with fewer counts fades
-            self.refined[side].reshape(_GATES, BUCKETS)[bit::8] *= 0.5
-            self.refined[side] += np.bincount(at, x, minlength=_GATES * BUCKETS)
+            bend = np.einsum("in,jn->ij", own * (cases * p * (1 - p)), own) + DAMPING * np.eye(ORDERS)
+            slope = np.einsum("on,n->o", own, one - cases * p)
+            self.weights[gate] += np.clip(np.linalg.solve(bend, slope), -0.3, 0.3).astype(np.float32)
+            places = self.bucket(gate, self.odds(gate, own))
+            for side, x in enumerate((cases - one, one)):
+                self.refined[side] += np.bincount(places, x, minlength=_GATES * BUCKETS)
 
     def chance_of_one(self, odds: np.ndarray, bit: int) -> np.ndarray:
-        gate, z = self.mixed(odds, bit)
-        p = 1 / (1 + np.exp(-z.astype(np.float64)))
-        zeros, ones = self.refined[:, self.bucket(gate, z)]
-        return np.clip((p + (ones + 50 * p) / (zeros + ones + 50)) / 2, 1e-6, 1 - 1e-6)
+        out = np.empty(odds.shape[1])
+        for gate, at, _, z in self.mixed(odds, bit):
+            p = 1 / (1 + np.exp(-z.astype(np.float64)))
+            zeros, ones = self.refined[:, self.bucket(gate, z)]
+            out[at] = np.clip((p + (ones + 50 * p) / (zeros + ones + 50)) / 2, 1e-6, 1 - 1e-6)
+        return out
 
 
 def _bit(grams: np.ndarray, bit: int) -> np.ndarray:
     return (grams >> np.uint64(7 - bit)) & np.uint64(1) == 1
 
 
+def _cases(grams: np.ndarray, bit: int) -> np.ndarray:
+    """First of each run of sorted grams that agree in all that comes before a bit."""
+    known = grams >> np.uint64(8 - bit)
+    return np.flatnonzero(np.concatenate([[True], known[1:] != known[:-1]]))
+
+
 def _blocks_of(batch: pa.RecordBatch, most: int = LAST_BLOCK) -> Iterator[list[bytes]]:
     texts, size = [], 0
     for t in batch.column(0).cast(pa.large_binary()).to_pylist():
@@ -151,11 +166,14 @@ def _learned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             grams, n = np.unique(_grams(texts), return_counts=True)
             n = n.astype(np.float32)
             for bit in range(8):
-                slots, one = _slots(grams, bit), _bit(grams, bit)
-                mixer.learn(_odds(*counts[:, slots]), bit, np.where(one, n, 0), n)
-                for order in range(ORDERS):
-                    np.add.at(counts[1], slots[order][one], n[one])
-                    np.add.at(counts[0], slots[order][~one], n[~one])
+                first = _cases(grams, bit)
+                slots, cases = _slots(grams[first], bit), np.add.reduceat(n, first)
+                ones = np.add.reduceat(np.where(_bit(grams, bit), n, np.float32(0)), first)
+                mixer.learn(_odds(counts[0].take(slots), counts[1].take(slots)), bit, ones, cases)
+                for side, times in enumerate((cases - ones, ones)):
+                    met = np.flatnonzero(times)
+                    for own in slots:
+                        np.add.at(counts[side], own.take(met), times.take(met))
             total += int(n.sum())
     if not total:
         return
@@ -205,7 +223,8 @@ def log10_chances(texts: list[bytes], odds: np.ndarray, mixer: Mixer) -> np.ndar
     distinct, place = np.unique(grams, return_inverse=True)
     total = np.zeros(len(distinct))
     for bit in range(8):
-        p = mixer.chance_of_one(odds[_slots(distinct, bit)], bit)
+        first = _cases(distinct, bit)
+        p = np.repeat(mixer.chance_of_one(odds.take(_slots(distinct[first], bit)), bit), np.diff(first, append=len(distinct)))
         total += np.log10(np.where(_bit(distinct, bit), p, 1 - p))
     lengths = np.fromiter((len(t) + 1 for t in texts), np.int64, len(texts))
     return np.add.reduceat(total[place], np.cumsum(lengths) - lengths)
