@@ -52,6 +52,8 @@ class Settings:
     building_parcel_id: str = "parcel_id"
     units: str = "residential_units"
     filter_flag: str = "Filter"
+    #: Columns of the group-quarters picks that hold the zone keys; those named like the reporting keys if empty.
+    pick_keys: tuple[str, ...] = ()
 
     @property
     def key_names(self) -> list[str]:

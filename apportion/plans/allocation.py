@@ -172,6 +172,18 @@ def lookup_table(lookup: DataFrame, s: Settings, prefix: str) -> DataFrame:
     return lk.withColumn(prefix + "rows", F.count(F.lit(1)).over(Window.partitionBy(prefix + "GEOID10")))
 
 
+def lookup_by_worklist(prep: Prepared, without_parcels: DataFrame, undeveloped_split: DataFrame) -> DataFrame:
+    """One lookup from a table for each household worklist, both with the run's source key columns.
+
+    A block is on one list at most, and only the rows of its own list's table are kept.
+    """
+    s = prep.settings
+    with_parcels = prep.pieces.select(F.col("GEOID10").alias(s.block_id)).distinct()
+    columns = [s.block_id, *s.source_keys]
+    return (without_parcels.select(*columns).join(with_parcels, s.block_id, "left_anti")
+            .unionByName(undeveloped_split.select(*columns).join(with_parcels, s.block_id, "left_semi")))
+
+
 def join_lookup(frame: DataFrame, lookup: DataFrame, s: Settings, when: Column,
                 prefix: str = LK, county_match: Column | None = None) -> DataFrame:
     """Left-join lookup rows of the block to the frame rows selected by ``when``.
@@ -328,8 +340,8 @@ def picks_table(picks: DataFrame, s: Settings) -> DataFrame:
     """
     chosen = picks.where(F.col("gqyes") == 1)
     keys = []
-    for b in s.report_names:
-        c = F.col(b)
+    for column, b in zip(s.pick_keys or s.report_names, s.report_names):
+        c = F.col(column)
         if s.missing_label is None:
             c = F.when(c != F.lit(NOT_AVAILABLE), c)
         keys.append(c.alias(PK + b))
@@ -342,15 +354,18 @@ def apply_picks(resolved: DataFrame, picks: DataFrame | None, s: Settings) -> Da
     A block with GQ population gets ratio 1 on all its rows when it has no
     parcels, on its single row when it has one, and on each row of a split block
     matched by a pick.  A row matched by several picks is repeated, once per
-    pick, as a left join does; the GQ audit reports such blocks.
+    pick, as a left join does, also in years without GQ population; the GQ audit reports such blocks.  Where the rows
+    carry a ``gqyes`` mark (see ``choose_gq_pieces``), it decides in place of picks.
     """
     f = resolved
     if picks is not None:
         pk = picks_table(picks, s)
-        cond = ((f["GEOID10"] == pk[PK + "GEOID10"]) & gq_split()
+        cond = ((f["GEOID10"] == pk[PK + "GEOID10"]) & F.coalesce(split(), F.lit(False))
                 & same_keys_residual([f[b] for b in s.report_names], [pk[PK + b] for b in s.report_names]))
         f = f.join(pk, cond, "left")
         picked = F.col(PK + "GEOID10").isNotNull()
+    elif "gqyes" in f.columns:
+        picked = gq_split() & (F.col("gqyes") == 1)
     else:
         picked = F.lit(False)
     gq_ratio = F.when(
@@ -393,7 +408,7 @@ def final_projection(rows: DataFrame, s: Settings, *, year_suffix: bool = True)
 
 
 def gq_candidates(alloc: Allocation) -> DataFrame:
-    """Every piece row of split blocks with group-quarters population, gqyes 0.
+    """Every piece row of split blocks with group-quarters population; gqyes is 0 unless already marked.
 
     Rows come after the centroid step, so undeveloped split blocks show one copy
     per lookup row with missing keys filled.
@@ -402,5 +417,5 @@ def gq_candidates(alloc: Allocation) -> DataFrame:
     extra = ["year"] if "year" in alloc.resolved.columns else []
     return alloc.resolved.where(gq_split()).select(
         *extra, "GEOID10", *s.report_names, F.col("GQ").alias(s.measure("GQ")),
-        F.lit(0).alias("gqyes"),
+        (F.col("gqyes") if "gqyes" in alloc.resolved.columns else F.lit(0)).alias("gqyes"),
     )

@@ -8,6 +8,8 @@ already written the allocation runs the same operators on the written table
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -124,6 +126,27 @@ def zone_population_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.zone_totals(rows, ["year", "bCOUNTY", "bSecField", "bSecField2"], with_pieces=False)
 
 
+def zone_housing_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Housing units, occupied units and household size per year and reporting zone.
+
+    Units are split like household population.  Rows that lack a figure or a ratio
+    are counted as incomplete and enter no sum; group-quarters picks play no part.
+    """
+    s = settings_for(6, YEAR)
+    inputs = replace(load_inputs(spark, tables_dir, aoi=False), gq_picks=None)
+    rows = A.allocate(inputs, s, years=ESTIMATE_YEARS).result(year_suffix=False)
+    complete = F.lit(True)
+    for c in ("HHP", "HU", "OHU", "rxHHpop"):
+        complete = complete & F.col(c).isNotNull()
+    share = lambda c: F.sum(F.when(complete, F.col(c) * F.col("rxHHpop")).cast(V.EXACT)).cast("double")
+    return rows.groupBy("year", *s.report_names).agg(
+        share("HU").alias("housing_units"), share("OHU").alias("occupied_units"), share("HHP").alias("_people"),
+        F.count_if(~complete).alias("incomplete"),
+    ).select("year", *s.report_names, "housing_units", "occupied_units",
+             F.when(F.col("occupied_units") != 0, F.col("_people") / F.col("occupied_units")).alias("household_size"),
+             "incomplete")
+
+
 def county_conservation_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Source against allocated household and GQ totals per county code."""
     a = _allocation(spark, tables_dir)

@@ -19,7 +19,7 @@ The returned DataFrame reads the written allocation back.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from apportion.config import ESTIMATE_YEARS, MEASURES, Settings, settings_for
 from apportion.operators import audit as V
 from apportion.plans import allocation as A
-from apportion.sources.tables import load_inputs
+from apportion.sources.tables import CENTROID_ZONES, load_inputs, read_table
 from apportion.sources.workspace import output_root, shared_dir
 from apportion.sources import sinks
 
@@ -40,11 +40,12 @@ class RunOutput:
     audits: dict[str, str]     # audit name -> dataset path
 
 
-def _checkpointed(inputs, s: Settings, years=None) -> A.Allocation:
+def _checkpointed(inputs, s: Settings, years=None, lookups=None) -> A.Allocation:
     """Plan the run with the piece table checkpointed once to the shared folder."""
     shared_dir(inputs.estimates.sparkSession)
     prep = A.checkpoint_pieces(A.prepare(inputs, s, years=years))
-    resolved = A.resolve_household(prep, inputs.centroid_zones)
+    lookup = A.lookup_by_worklist(prep, *lookups) if lookups else inputs.centroid_zones
+    resolved = A.resolve_household(prep, lookup)
     rows = A.apply_picks(resolved, inputs.gq_picks, s)
     return A.Allocation(prep, resolved, rows, s)
 
@@ -87,14 +88,25 @@ def _write_all(writes: list[tuple[DataFrame, str]], project: str, year: int) ->
             f.result()
 
 
-def run_allocation(spark: SparkSession, tables_dir: str, mode: int, *, year: int = 2010,
-                   project: str | None = None, out_dir: str | None = None) -> RunOutput:
-    """Run one mode for one year and write the allocation, review lists and audits."""
-    s = settings_for(mode, year)
-    project = project or s.prefix
+def run_allocation(spark: SparkSession, tables_dir: str, mode: int | Settings, *, year: int = 2010,
+                   project: str | None = None, out_dir: str | None = None,
+                   lookups: tuple[DataFrame, DataFrame] | None = None) -> RunOutput:
+    """Run one mode, or own settings, for one year and write the allocation, review lists and audits.
+
+    ``lookups`` gives each household worklist its own centroid lookup: blocks without
+    parcels, then undeveloped split blocks.  Both have the settings' source key columns.
+    Own settings name their year themselves.
+    """
+    s = mode if isinstance(mode, Settings) else settings_for(mode, year)
+    return write_run(_checkpointed(load_inputs(spark, tables_dir, aoi=s.restrict_to_aoi), s, lookups=lookups),
+                     project=project, out_dir=out_dir)
+
+
+def write_run(alloc: A.Allocation, *, project: str | None = None, out_dir: str | None = None) -> RunOutput:
+    """Write a planned allocation with its review lists and audits."""
+    s, spark = alloc.settings, alloc.rows.sparkSession
+    project, year = project or s.prefix, s.year
     root = (out_dir or output_root(spark)).rstrip("/")
-    inputs = load_inputs(spark, tables_dir, aoi=s.restrict_to_aoi)
-    alloc = _checkpointed(inputs, s)
     hhp, gq = s.measure("HHP"), s.measure("GQ")
 
     alloc_path = f"{root}/{s.prefix}/allocation"
@@ -149,6 +161,14 @@ def allocate_population_mode6(spark: SparkSession, tables_dir: str) -> DataFrame
     return run_allocation(spark, tables_dir, 6).allocation
 
 
+def allocate_population_own_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """County and city as zones: the jurisdiction rules with key columns that the caller names."""
+    s = replace(settings_for(1), zone_keys=(("CNTYNAME", "COUNTY"), ("CityID", "SecField")),
+                pick_keys=("bCOUNTY", "bSecField2"), prefix="city")
+    lookup = read_table(spark, tables_dir, CENTROID_ZONES)
+    return run_allocation(spark, tables_dir, s, lookups=(lookup, lookup)).allocation
+
+
 def write_allocation(spark: SparkSession, tables_dir: str, project: str = "hctjur_2010") -> DataFrame:
     """Write the mode 6 allocation for 2010 under a project and read that partition back."""
     s = settings_for(6, 2010)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from apportion.config import MEASURES, settings_for
 from apportion.functions.columns import half_even_share
 from apportion.operators import prepare as P
-from apportion.operators.group_quarters import choose_gq_pieces
+from apportion.operators.group_quarters import choose_gq_pieces, pick_by_rule
 from apportion.plans import allocation as A
 from apportion.sources.tables import (
     AOI_BLOCKS,
@@ -296,3 +296,10 @@ def pick_gq_piece(spark: SparkSession, tables_dir: str) -> DataFrame:
     cand = A.gq_candidates(_allocation(spark, tables_dir))
     return choose_gq_pieces(cand, read_table(spark, tables_dir, "gq_picks"),
                             read_table(spark, tables_dir, CENTROID_ZONES), s)
+
+
+def gq_pick_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The zone that gets a split block's group quarters where no hand pick names one, and why."""
+    s = settings_for(6, YEAR)
+    return pick_by_rule(A.gq_candidates(_allocation(spark, tables_dir)), read_table(spark, tables_dir, "gq_picks"),
+                        read_table(spark, tables_dir, CENTROID_ZONES), s)

@@ -21,6 +21,8 @@ GQ_PICKS = "gq_picks"
 PARCEL_POINTS = "parcel_points"
 BLOCK_SHAPES = "block_shapes"
 ZONE_SHAPES = "zone_shapes"
+OVERLAY_POINTS = "overlay_points"
+OVERLAY_ZONES = "overlay_zones"
 
 
 def table_path(tables_dir: str, name: str) -> str:
