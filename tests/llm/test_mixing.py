@@ -33,14 +33,36 @@ def test_scores_against_plain_counts(spark, data_root):
 
 def test_chances_add_up_to_one():
     rng = np.random.default_rng(1)
-    mixer = mixing.Mixer(refined=rng.random((2, mixing._GATES * mixing.BUCKETS)) * 100)
-    odds = rng.normal(size=mixing.SLOTS).astype(np.float32)
-    # texts that differ in their last byte share all else; small letters stand for capitals too
-    before = mixing.log10_chances([b"ab" + bytes([c]) for c in range(1, 256) if not 65 <= c <= 90], odds, mixer)
-    ends = mixing.log10_chances([b"ab"], odds, mixer)
-    after_end = [mixing.log10_chances([b"ab" + bytes([c])], odds, mixer)[0] for c in (99, 100)]
-    assert before[np.array([c for c in range(1, 256) if not 65 <= c <= 90]) == 99][0] == pytest.approx(after_end[0])
-    assert sum(10 ** before) + 10 ** ends[0] < 1
+    mixer = mixing.Mixer(rng.random((mixing._GATES, mixing.ORDERS)), rng.random((2, mixing._GATES * mixing.BUCKETS)) * 100)
+    grams, n = np.unique(mixing._grams([b"abcabd", b"xab", b"Abc"] * 3), return_counts=True)
+    counts = mixing._counts(grams, n, mixing.Counts(mixing._shortened(grams, mixing.LENGTHS[0]), n))
+    for before in (b"", b"ab", b"bcab", b"never seen"):
+        context = mixing._grams([before])[-1:]  # the end of a text is a zero byte
+        chances = mixing.log10_chances(context + np.arange(256, dtype=np.uint64), counts, mixer)
+        assert sum(10 ** chances) == pytest.approx(1)
+
+
+def test_every_context_has_its_own_counts(spark):
+    # invented: random letters, so that nearly every context is a new one
+    rng = np.random.default_rng(2)
+    texts = [bytes(rng.integers(32, 127, 20_000, dtype=np.uint8)).decode() for _ in range(10)] + ["The same text"] * 20
+    docs = spark.createDataFrame([(t, False) for t in texts] + [("only held out", True)], "text string, held_out boolean")
+    want = Counter()
+    for t, times in [*((t, 1) for t in texts), ("only held out", 0)]:
+        b = bytes(5) + t.lower().encode() + b"\0"
+        for k in range(len(b) - 5):
+            want[int.from_bytes(b[k:k + 5][::-1] + b[k + 5:k + 6], "big")] += times
+    assert {r.gram: r.n for r in mixing.gram_chances(docs).collect()} == want
+
+
+def test_joined_chances_equal_broadcast_ones(spark, data_root, monkeypatch):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("doc_id", "text")
+    want = sorted((r.doc_id, r.score) for r in mixing.scored(docs).collect())
+    for most in (0, 2000):
+        monkeypatch.setattr(mixing, "FREQUENT_GRAMS", most)
+        got = sorted((r.doc_id, r.score) for r in mixing.scored(docs).collect())
+        assert [i for i, _ in got] == [i for i, _ in want]
+        assert [s for _, s in got] == pytest.approx([s for _, s in want])
 
 
 def test_odd_rows(spark):
