@@ -3,7 +3,10 @@
 Words are hashed, every run of ``GRAM`` words gets the hash of its word hashes, and
 of every ``WINDOW`` consecutive runs the smallest hash is chosen, the rightmost of
 equal ones.  Two texts that share GRAM + WINDOW - 1 = 20 consecutive words share a
-chosen hash, and the position of each is kept.
+chosen hash, and the position of each is kept.  That leaves short texts with a hash or
+two, which a small edit can change, so texts of up to ``SHORT`` characters also keep the
+hash of every run of ``LETTERS`` characters: two of them that share so many consecutive
+characters share a hash.
 
 A chosen run is one long: 39 bits of hash above 24 bits that fall with its position
 (counted modulo 2**24 words), so that the least value is the smallest hash furthest
@@ -23,6 +26,8 @@ from .shared import table
 
 GRAM = 5
 WINDOW = 16
+SHORT = 256
+LETTERS = 5
 PLACES = 1 << 24
 
 WORDS = r"\s+|(?<=[぀-ヿ㐀-鿿가-힯])"
@@ -43,17 +48,27 @@ def _first(items: Column, short: int) -> Column:
     return _with(items, lambda a: F.slice(a, F.lit(1), F.greatest(F.size(a) - short, F.lit(1))))
 
 
+def _packed(hash: Column, place: Column) -> Column:
+    return F.shiftleft(F.shiftrightunsigned(hash, 25), 24) + (PLACES - 1 - place % PLACES)
+
+
+def _letter_runs(text: Column) -> Column:
+    """Every run of characters of a short text, placed at the word that it starts in; none for other texts."""
+    runs = F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - (LETTERS - 1), F.lit(1))), lambda i: _packed(
+        F.xxhash64(F.substring(text, i, F.lit(LETTERS))), F.size(F.split(F.substring(text, F.lit(1), i - 1), WORDS)) - 1))
+    return F.when(F.length(text) <= SHORT, runs).otherwise(F.array().cast("array<long>"))
+
+
 def winnowed(text: Column) -> Column:
-    """The chosen runs of a text, as array<long>, in order of position."""
+    """The chosen runs of a text, as array<long>: those of words in order of position, then those of characters."""
     words = F.transform(F.split(F.coalesce(text, F.lit("")), WORDS), lambda w: F.xxhash64(w))
-    runs = _first(_each(words, lambda x, after, i: F.shiftleft(F.shiftrightunsigned(
-        F.xxhash64(x, *(after(k) for k in range(1, GRAM))), 25), 24) + (PLACES - 1 - i % PLACES)), GRAM - 1)
+    runs = _first(_each(words, lambda x, after, i: _packed(F.xxhash64(x, *(after(k) for k in range(1, GRAM))), i)), GRAM - 1)
     reach = 1
     while reach < WINDOW:
         step = min(reach, WINDOW - reach)
         runs = _each(runs, lambda x, after, i, step=step: F.least(x, after(step)))
         reach += step
-    return F.array_distinct(_first(runs, WINDOW - 1))
+    return F.array_distinct(F.concat(_first(runs, WINDOW - 1), _letter_runs(F.coalesce(text, F.lit("")))))
 
 
 def hashes(chosen: Column) -> Column:

@@ -105,6 +105,7 @@ def test_winnowing_rule(spark):
     runs = sorted({" ".join(t.split()[i:i + 5]) for t in texts for i in range(max(1, len(t.split()) - 4))})
     for run, (h, _) in zip(runs, _winnowed(spark, runs)):
         run_hash[run] = h[0]
+    letters_hash = {}
     for t, (hashes, places) in zip(texts, _winnowed(spark, [t.strip() for t in texts])):
         words = t.split()
         all_runs = [run_hash[" ".join(words[i:i + 5])] for i in range(max(1, len(words) - 4))]
@@ -114,8 +115,14 @@ def test_winnowing_rule(spark):
             at = i + max(j for j, h in enumerate(window) if h == min(window))
             if at not in want:
                 want.append(at)
-        assert places == want
-        assert hashes == [all_runs[i] for i in want]
+        # short texts also have every run of five characters, at the word that it starts in
+        t = t.strip()
+        letters = list(dict.fromkeys((t[i:i + 5], t[:i].count(" ")) for i in range(max(1, len(t) - 4)))) if len(t) <= 256 else []
+        assert places == want + [place for _, place in letters]
+        assert hashes[:len(want)] == [all_runs[i] for i in want]
+        for (run, _), h in zip(letters, hashes[len(want):], strict=True):
+            assert letters_hash.setdefault(run, h) == h
+    assert len(set(letters_hash.values())) == len(letters_hash)
 
 
 def test_shared_passages_share_a_hash(spark):
@@ -124,6 +131,21 @@ def test_shared_passages_share_a_hash(spark):
     assert set(a[0]) & set(b[0]) and len(c[0]) > 2
 
 
+def test_short_texts_stay_like_their_edited_copies(spark):
+    # invented texts of 1 to 30 words; the last third of each copy is replaced
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(7))
+    pairs = []
+    for n in range(1, 31):
+        text, other = (" ".join(word() for _ in range(n)) for _ in range(2))
+        pairs.append((text, text[:len(text) - len(text) // 3] + other[:len(text) // 3], other))
+    chosen = lambda c: fingerprints.hashes(fingerprints.winnowed(F.col(c)))
+    rows = spark.createDataFrame(pairs, "text string, edited string, other string").select(
+        fingerprints.likeness(chosen("text"), chosen("edited")).alias("edited"), fingerprints.likeness(chosen("text"), chosen("other")).alias("other"))
+    # a word of seven letters keeps one run of the seven that it and its copy have
+    assert all(r.edited > 0.1 > r.other for r in rows.collect())
+
+
 def test_next_document_and_edited_text(spark):
     texts = {i * i - 50: t for i, t in enumerate(["", None, "ab", "日本語abc", "x", *(f"text {i} " * i for i in range(60))])}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
