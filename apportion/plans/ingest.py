@@ -16,13 +16,16 @@ from pyspark.sql import functions as F
 
 from apportion.sources import sinks
 from apportion.sources.dbf import read_dbf
+from apportion.sources.shapefile import read_shapefile
 from apportion.sources.tables import (
     AOI_BLOCKS,
+    BLOCK_SHAPES,
     BUILDINGS,
     CENTROID_ZONES,
     ESTIMATES,
     GQ_PICKS,
     PARCELS,
+    ZONE_SHAPES,
     read_table,
     scan_inputs as scan_staged,
     table_path,
@@ -42,6 +45,10 @@ PARCEL_COLUMNS = [
     ("parcel_sqft", "double"),
 ]
 
+# Attributes of the polygon layers, in export order.
+BLOCK_COLUMNS = [("GEOID10", "string")]
+ZONE_COLUMNS = [("zone_id", "bigint"), ("CNTYNAME", "string"), ("code", "string"), ("CityID", "bigint")]
+
 # Tables a run reads, in the order they are staged.
 STAGED_TABLES = (ESTIMATES, PARCELS, BUILDINGS, AOI_BLOCKS, CENTROID_ZONES, GQ_PICKS)
 
@@ -72,6 +79,18 @@ def ingest_parcels_dbf(spark: SparkSession, dbf_path: str, out_path: str,
     return stage(spark, read_dbf(spark, dbf_path, columns), out_path)
 
 
+def ingest_polygon_layers(spark: SparkSession, blocks_path: str, zones_path: str, out_dir: str) -> DataFrame:
+    """Read the block and zone shapefiles and stage them as the tables of a geometry run.
+
+    Returns both staged layers together, with ``layer`` 'blocks' or 'zones'.
+    """
+    blocks = stage(spark, read_shapefile(spark, blocks_path, BLOCK_COLUMNS), table_path(out_dir, BLOCK_SHAPES))
+    zones = stage(spark, read_shapefile(spark, zones_path, ZONE_COLUMNS), table_path(out_dir, ZONE_SHAPES))
+    both = blocks.select(F.lit("blocks").alias("layer"), "*").unionByName(
+        zones.select(F.lit("zones").alias("layer"), "*"), allowMissingColumns=True)
+    return both.select("layer", *[name for name, _ in BLOCK_COLUMNS + ZONE_COLUMNS], "rings")
+
+
 def stage_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage the six input tables of a run and report the rows of each staged copy.
 

@@ -5,13 +5,14 @@ A run plans the allocation lazily, then performs a few actions:
 1. the piece table (buildings aggregated to parcels, parcels to pieces) is
    checkpointed to the shared folder, so the largest scan happens once and the
    later actions start from it, also after an executor is lost;
-2. the allocation is written under ``allocation/project=<p>/year=<y>``: a rerun, also
-   after a stop part-way, replaces only that project and year;
+2. the allocation is written to a folder of the run below ``allocation/project=<p>/year=<y>``;
 3. the three review lists are written, one dataset per kind named by the mode
    prefix and the kind, together with the source county totals (these writes
    run as concurrent jobs);
 4. the audits and the allocated county totals are computed from the written
-   allocation (a cheap scan that also cuts the lineage) and written next to it.
+   allocation (a cheap scan that also cuts the lineage) and written next to it;
+5. the run is entered as the latest of its project and year.  Until then readers get the
+   earlier run, which no rerun ever changes (:mod:`apportion.sources.versions`).
 
 The returned DataFrame reads the written allocation back.
 """
@@ -20,22 +21,27 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apportion.config import ESTIMATE_YEARS, MEASURES, Settings, settings_for
+from apportion.functions.columns import strict_sum
 from apportion.operators import audit as V
 from apportion.plans import allocation as A
-from apportion.sources.tables import CENTROID_ZONES, load_inputs, read_table
+from apportion.sources.tables import CENTROID_ZONES, Inputs, load_inputs, read_table
+from apportion.sources.versions import Run, latest
 from apportion.sources.workspace import output_root, shared_dir
-from apportion.sources import sinks
+
+
+WORKLISTS = ("bnoprcl", "bnoed_split", "gqsplit")
 
 
 @dataclass(frozen=True)
 class RunOutput:
     allocation: DataFrame      # the written allocation, read back
-    location: str              # root of the allocation dataset
+    run: Run                   # where all tables of the run lie
     worklists: dict[str, str]  # kind -> dataset path
     audits: dict[str, str]     # audit name -> dataset path
 
@@ -77,14 +83,14 @@ def _report3(s: Settings) -> list[str]:
     return ["bCOUNTY", "bSecField", "bSecField2"]
 
 
-def _write_all(writes: list[tuple[DataFrame, str]], project: str, year: int) -> None:
-    """Run independent writes as concurrent Spark jobs and wait for all of them.
+def _write_all(run: Run, writes: dict[str, DataFrame]) -> None:
+    """Write independent tables of a run as concurrent Spark jobs and wait for all of them.
 
     Each write is its own job; submitting them from driver threads lets the
     scheduler overlap small jobs instead of running them one after another.
     """
     with ThreadPoolExecutor(max_workers=max(1, min(len(writes), 4))) as pool:
-        for f in [pool.submit(sinks.write_partition, df, path, project=project, year=year) for df, path in writes]:
+        for f in [pool.submit(run.write, df, table) for table, df in writes.items()]:
             f.result()
 
 
@@ -105,30 +111,36 @@ def run_allocation(spark: SparkSession, tables_dir: str, mode: int | Settings, *
 def write_run(alloc: A.Allocation, *, project: str | None = None, out_dir: str | None = None) -> RunOutput:
     """Write a planned allocation with its review lists and audits."""
     s, spark = alloc.settings, alloc.rows.sparkSession
-    project, year = project or s.prefix, s.year
     root = (out_dir or output_root(spark)).rstrip("/")
+    run = Run(f"{root}/{s.prefix}", {"project": project or s.prefix, "year": s.year})
     hhp, gq = s.measure("HHP"), s.measure("GQ")
 
-    alloc_path = f"{root}/{s.prefix}/allocation"
-    lists = {kind: f"{root}/{s.prefix}/worklists/{s.prefix}{kind}" for kind in ("bnoprcl", "bnoed_split", "gqsplit")}
-    audits = {name: f"{root}/{s.prefix}/audits/{name}" for name in
-              ("household_totals", "gq_totals", "null_ratios", "source_county_totals", "allocated_county_totals")}
-
     # first wave: everything that reads the checkpointed pieces
     source = V.source_county_totals(
         alloc.prepared.blocks.select("COUNTYFP10", F.col("HHP").alias(hhp), F.col("GQ").alias(gq)), hhp, gq)
-    first = [(alloc.result(), alloc_path), (source, audits["source_county_totals"])]
-    _write_all(first + [(df, lists[kind]) for kind, df in worklists(alloc).items()], project, year)
+    lists = {f"worklists/{s.prefix}{kind}": df for kind, df in worklists(alloc).items()}
+    _write_all(run, {"allocation": alloc.result(), "audits/source_county_totals": source, **lists})
 
     # second wave: audits of the written allocation
-    written = sinks.read_partition(spark, alloc_path, project=project, year=year)
-    _write_all([
-        (V.audit_totals(written, "splitblkHHpop", hhp, "sum_splitblkHHpop"), audits["household_totals"]),
-        (V.audit_totals(written, "splitblkGQpop", gq, "sum_splitblkGQpop"), audits["gq_totals"]),
-        (V.audit_null_ratios(written.drop("project", "year")), audits["null_ratios"]),
-        (V.allocated_county_totals(written), audits["allocated_county_totals"]),
-    ], project, year)
-    return RunOutput(written.drop("project", "year"), alloc_path, lists, audits)
+    written = run.read(spark, "allocation").drop("project", "year")
+    audits = {"audits/household_totals": V.audit_totals(written, "splitblkHHpop", hhp, "sum_splitblkHHpop"),
+              "audits/gq_totals": V.audit_totals(written, "splitblkGQpop", gq, "sum_splitblkGQpop"),
+              "audits/null_ratios": V.audit_null_ratios(written),
+              "audits/allocated_county_totals": V.allocated_county_totals(written)}
+    _write_all(run, audits)
+    run.finish(spark)
+    return RunOutput(written, run, {kind: run.path(f"worklists/{s.prefix}{kind}") for kind in WORKLISTS},
+                     {table.split("/")[1]: run.path(table) for table in ("audits/source_county_totals", *audits)})
+
+
+def latest_allocation(spark: SparkSession, mode: int = 6, *, year: int = 2010, project: str | None = None,
+                      out_dir: str | None = None) -> DataFrame:
+    """The allocation of the last complete run of a project and year, with those two as columns."""
+    prefix = settings_for(mode, year).prefix
+    run = latest(spark, f"{(out_dir or output_root(spark)).rstrip('/')}/{prefix}", project=project or prefix, year=year)
+    if run is None:
+        raise ValueError(f"no complete run of project {project or prefix} for {year}")
+    return run.read(spark, "allocation")
 
 
 def allocate_population_mode1(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,27 +182,43 @@ def allocate_population_own_zones(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def write_allocation(spark: SparkSession, tables_dir: str, project: str = "hctjur_2010") -> DataFrame:
-    """Write the mode 6 allocation for 2010 under a project and read that partition back."""
-    s = settings_for(6, 2010)
-    root = output_root(spark)
-    alloc = A.allocate(load_inputs(spark, tables_dir, aoi=False), s)
-    path = f"{root}/{s.prefix}/allocation"
-    sinks.write_partition(alloc.result(), path, project=project, year=2010)
-    return sinks.read_partition(spark, path, project=project, year=2010)
+    """Run mode 6 for 2010 under a project and read back what readers of that project and year get."""
+    run_allocation(spark, tables_dir, 6, project=project)
+    return latest_allocation(spark, project=project)
 
 
 def write_worklists(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the three review lists of the 2010 mode 6 run and return them together."""
+    """The three review lists that the 2010 mode 6 run has written, together."""
+    lists = [spark.read.parquet(path).drop("gqyes") for path in run_allocation(spark, tables_dir, 6).worklists.values()]
+    return reduce(DataFrame.unionByName, lists)
+
+
+def _one_count_per_building(inputs: Inputs) -> Inputs:
+    """Inputs whose building inventory has each building once."""
+    return replace(inputs, buildings=inputs.buildings.select("building_id", "parcel_id", "residential_units").dropDuplicates(["building_id"]))
+
+
+def changed_zones(earlier: DataFrame, new: DataFrame, keys: list[str], hhp: str = "splitblkHHpop") -> DataFrame:
+    """Blocks and zones whose household ratio, rounded to three places, differs between two allocations."""
+    def sums(rows: DataFrame, run: str) -> DataFrame:
+        return rows.groupBy("GEOID10", *keys).agg(strict_sum("rxHHpop", exact=True).alias(f"{run}_ratio"),
+                                                  strict_sum(hhp, exact=True).alias(f"{run}_hhp"))
+
+    both = sums(earlier, "earlier").join(sums(new, "new"), ["GEOID10", *keys], "full")
+    return both.where(~F.round("earlier_ratio", 3).eqNullSafe(F.round("new_ratio", 3))).select(
+        "GEOID10", *keys, "earlier_ratio", "new_ratio", "earlier_hhp", "new_hhp")
+
+
+def rerun_allocation(spark: SparkSession, tables_dir: str, project: str = "corrected_inventory") -> DataFrame:
+    """Run 2010, correct repeated buildings, run again under the same project, and list what changed.
+
+    Both runs stay stored; readers of the project get the first until the second is complete.
+    """
     s = settings_for(6, 2010)
-    root = output_root(spark)
-    alloc = _checkpointed(load_inputs(spark, tables_dir, aoi=False), s)
-    out = None
-    for kind, df in worklists(alloc).items():
-        path = f"{root}/{s.prefix}/worklists/{s.prefix}{kind}"
-        sinks.write_partition(df, path, project=s.prefix, year=2010)
-        back = sinks.read_partition(spark, path, project=s.prefix, year=2010).drop("project", "year", "gqyes")
-        out = back if out is None else out.unionByName(back)
-    return out
+    earlier = run_allocation(spark, tables_dir, s, project=project)
+    corrected = _one_count_per_building(load_inputs(spark, tables_dir, aoi=False))
+    new = write_run(_checkpointed(corrected, s), project=project)
+    return changed_zones(earlier.allocation, new.allocation, s.report_names)
 
 
 def allocate_population_all_years(spark: SparkSession, tables_dir: str,
@@ -205,9 +233,10 @@ def allocate_population_all_years(spark: SparkSession, tables_dir: str,
     root = output_root(spark)
     inputs = load_inputs(spark, tables_dir, aoi=False)
     alloc = _checkpointed(inputs, s, years=ESTIMATE_YEARS)
-    table = alloc.result(year_suffix=False).select(F.lit(project).alias("project"), "*")
-    path = f"{root}/{s.prefix}/allocation_by_year"
-    sinks.write_partitions(table, path, ["project", "year"])
-    back = sinks.read_partition(spark, path, project=project)
+    table = alloc.result(year_suffix=False)
+    run = Run(f"{root}/{s.prefix}/all_years", {"project": project})
+    run.write(table, "allocation", partition_by=("year",))
+    run.finish(spark)
+    back = run.read(spark, "allocation")
     return back.select(F.col("year").cast("int").alias("year"), "GEOID10", *s.report_names,
                        *MEASURES, *A.RATIO_COLUMNS)

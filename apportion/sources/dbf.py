@@ -20,7 +20,7 @@ import struct
 import sys
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StringType, StructField, StructType
@@ -73,6 +73,31 @@ def read_header(path: str) -> Header:
     return Header(records, header_length, record_length, tuple(fields))
 
 
+def read_records(path: str, header: Header, start: int, count: int, names: list[str]):
+    """Which of ``count`` records from ``start`` on aren't deleted, and their fields as text (blank: null)."""
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    files, name = file_system(path)
+    with files.open_input_file(name) as f:
+        f.seek(header.header_length + start * header.record_length)
+        buf = f.read(count * header.record_length)
+    if len(buf) < count * header.record_length:
+        raise ValueError(f"{path} is cut short: its header names {header.records} records")
+    records = np.frombuffer(buf, dtype=np.uint8).reshape(count, header.record_length)
+    by_name = {fd.name: fd for fd in header.fields}
+    arrays = []
+    for fd in map(by_name.__getitem__, names):
+        raw = np.ascontiguousarray(records[:, fd.offset: fd.offset + fd.length])
+        cells = pa.array(raw.view(f"S{fd.length}").ravel(), type=pa.binary())
+        text = pc.cast(cells, pa.string())
+        # text is padded on the right, numbers on the left
+        text = pc.utf8_rtrim(text, " \x00") if fd.kind == "C" else pc.utf8_trim(text, " \x00")
+        arrays.append(pc.if_else(pc.equal(text, ""), pa.scalar(None, pa.string()), text))
+    return pa.array(records[:, 0] != ord("*")), arrays
+
+
 def spark_type(field: Field) -> str:
     """Spark type of a dBASE field."""
     if field.kind == "N":
@@ -88,15 +113,15 @@ def spark_type(field: Field) -> str:
     return "string"
 
 
-def dbf_files(path: str) -> list[str]:
-    """The file itself, or the .dbf files of a folder, named like ``path``."""
+def files_of(path: str, suffix: str = ".dbf") -> list[str]:
+    """The file itself, or the files of a folder that end in ``suffix``, named like ``path``."""
     from pyarrow import fs
 
     files, name = file_system(path)
     if files.get_file_info(name).type != fs.FileType.Directory:
         return [path]
     found = files.get_file_info(fs.FileSelector(name))
-    return sorted(f"{path.rstrip('/')}/{x.base_name}" for x in found if x.base_name.lower().endswith(".dbf"))
+    return sorted(f"{path.rstrip('/')}/{x.base_name}" for x in found if x.base_name.lower().endswith(suffix))
 
 
 class RecordRange(InputPartition):
@@ -115,40 +140,19 @@ class DbfReader(DataSourceReader):
 
     def partitions(self):
         parts = []
-        for f in dbf_files(self.path):
+        for f in files_of(self.path):
             n = read_header(f).records
             for start in range(0, n, self.per_partition):
                 parts.append(RecordRange(f, start, min(self.per_partition, n - start)))
         return parts or [RecordRange("", 0, 0)]
 
     def read(self, partition: RecordRange):
-        import numpy as np
         import pyarrow as pa
-        import pyarrow.compute as pc
-
-        if partition.count == 0:
-            return
-        h = read_header(partition.path)
-        files, name = file_system(partition.path)
-        with files.open_input_file(name) as f:
-            f.seek(h.header_length + partition.start * h.record_length)
-            buf = f.read(partition.count * h.record_length)
-        n = partition.count
-        if len(buf) < n * h.record_length:
-            raise ValueError(f"{partition.path} is cut short: its header names {h.records} records")
-        rec = np.frombuffer(buf[: n * h.record_length], dtype=np.uint8).reshape(n, h.record_length)
-        live = rec[rec[:, 0] != ord("*")]
-        by_name = {fd.name: fd for fd in h.fields}
-        arrays = []
-        for sf in self.schema.fields:
-            fd = by_name[sf.name]
-            raw = np.ascontiguousarray(live[:, fd.offset: fd.offset + fd.length])
-            cells = pa.array(raw.view(f"S{fd.length}").ravel(), type=pa.binary())
-            text = pc.cast(cells, pa.string())
-            # text is padded on the right, numbers on the left
-            text = pc.utf8_rtrim(text, " \x00") if fd.kind == "C" else pc.utf8_trim(text, " \x00")
-            arrays.append(pc.if_else(pc.equal(text, ""), pa.scalar(None, pa.string()), text))
-        yield pa.RecordBatch.from_arrays(arrays, names=[sf.name for sf in self.schema.fields])
+
+        if partition.count:
+            names = [f.name for f in self.schema.fields]
+            live, arrays = read_records(partition.path, read_header(partition.path), partition.start, partition.count, names)
+            yield pa.RecordBatch.from_arrays(arrays, names=names).filter(live)
 
 
 class DbfDataSource(DataSource):
@@ -159,7 +163,7 @@ class DbfDataSource(DataSource):
         return "dbf"
 
     def schema(self):
-        files = dbf_files(self.options["path"])
+        files = files_of(self.options["path"])
         fields = read_header(files[0]).fields if files else ()
         return StructType([StructField(fd.name, StringType(), True) for fd in fields])
 
@@ -191,15 +195,20 @@ def read_dbf(spark: SparkSession, path: str, columns: list[tuple[str, str]] | No
     parse as the type becomes null.
     """
     register(spark)
-    files = dbf_files(path)
+    files = files_of(path)
     header = read_header(files[0])
     if columns is not None and len(columns) != len(header.fields):
         raise ValueError(f"{path}: {len(header.fields)} fields, {len(columns)} columns given")
     targets = columns or [(fd.name, spark_type(fd)) for fd in header.fields]
     raw = (spark.read.format("dbf").option("path", path)
            .option("recordsPerPartition", str(records_per_partition)).load())
+    return raw.select(*typed_columns(header, targets))
+
+
+def typed_columns(header: Header, targets: list[tuple[str, str]]) -> list[Column]:
+    """The fields read as text, as columns of the given names and Spark types."""
     cols = []
-    for fd, (name, t) in zip(header.fields, targets):
+    for fd, (name, t) in zip(header.fields, targets, strict=True):
         c = F.col(fd.name)
         if t == "string":
             cols.append(c.alias(name))
@@ -209,4 +218,4 @@ def read_dbf(spark: SparkSession, path: str, columns: list[tuple[str, str]] | No
             cols.append(F.try_to_timestamp(c, F.lit("yyyyMMdd")).cast("date").alias(name))
         else:
             cols.append(c.try_cast(t).alias(name))
-    return raw.select(*cols)
+    return cols

@@ -1,26 +1,12 @@
-"""Writing results as partitioned Parquet datasets that reruns replace safely.
-
-Single partitions are written to their own folder, so an empty result replaces the
-rows of an earlier run.  Writes of several partitions use dynamic partition overwrite: Spark writes every file of the job to a
-staging folder and moves whole partitions into place when the job commits, so a
-rerun replaces exactly the partitions it writes and a job stopped part-way
-leaves the earlier content untouched.  Executors lost during the job are retried
-by Spark; their unfinished task files are never committed.
+"""Writing single datasets that a rerun replaces.
+
+The tables of a run are written by :mod:`apportion.sources.versions` instead, which
+keeps the earlier run until the new one is complete.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-
-def write_partitions(df: DataFrame, path: str, partition_by: list[str], fmt: str = "parquet") -> None:
-    """Replace the partitions of ``path`` that ``df`` holds; keep all others."""
-    (df.write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by)
-       .format(fmt)
-       .save(path))
+from pyspark.sql import DataFrame
 
 
 # Characters Spark writes as %XX in partition folder names.
@@ -33,26 +19,6 @@ def partition_folder(name: str, value) -> str:
     return f"{name}={text}"
 
 
-def _folder(path: str, values: dict) -> str:
-    return path.rstrip("/") + "".join("/" + partition_folder(k, v) for k, v in values.items())
-
-
-def write_partition(df: DataFrame, path: str, **values) -> None:
-    """Replace one partition of ``path`` with ``df``, also when ``df`` has no rows; keep all others."""
-    df.write.mode("overwrite").parquet(_folder(path, values))
-
-
-def read_partition(spark: SparkSession, path: str, **values) -> DataFrame:
-    """Read one partition of a partitioned dataset back, with its partition columns.
-
-    Only the partition's own folder is listed.  The known values are added as they
-    are given, so that a project called 007 stays text.
-    """
-    df = spark.read.parquet(_folder(path, values))
-    out = df.select(*[F.lit(v).alias(k) for k, v in values.items()], *[c for c in df.columns if c not in values])
-    return out.withColumn("year", F.col("year").cast("int")) if "year" in out.columns else out
-
-
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write a whole dataset, replacing any earlier copy at ``path``."""
     df.write.mode("overwrite").format(fmt).save(path)

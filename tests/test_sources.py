@@ -1,4 +1,4 @@
-"""Readers and writers: dBASE, CSV, partitioned sinks and the input column check.
+"""Readers and writers: dBASE, CSV, results of runs and the input column check.
 
 The files are written by the tests themselves with made-up rows.
 """
@@ -10,8 +10,9 @@ import tempfile
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from apportion.sources import sinks
+from apportion.sources import versions
 from apportion.sources.dbf import read_dbf
 from apportion.sources.tables import scan_inputs
 from apportion.sources.text import read_buildings_csv, read_estimates_csv
@@ -91,28 +92,6 @@ def test_buildings_csv_types(spark):
     assert other.parcel_id is None and other.year_built is None and other.residential_units == 3
 
 
-def test_partition_overwrite_replaces_only_its_partition(spark):
-    root = tempfile.mkdtemp(prefix="sink-")
-    a1 = spark.createDataFrame([("a", 2010, 1), ("a", 2010, 2)], "project string, year int, v int")
-    b1 = spark.createDataFrame([("b", 2010, 9)], "project string, year int, v int")
-    a2 = spark.createDataFrame([("a", 2010, 5)], "project string, year int, v int")
-    sinks.write_partitions(a1, root, ["project", "year"])
-    sinks.write_partitions(b1, root, ["project", "year"])
-    sinks.write_partitions(a2, root, ["project", "year"])
-    sinks.write_partitions(a2, root, ["project", "year"])
-    assert [r.v for r in sinks.read_partition(spark, root, project="a", year=2010).collect()] == [5]
-    assert [r.v for r in sinks.read_partition(spark, root, project="b", year=2010).collect()] == [9]
-
-
-def test_partition_names_with_special_characters(spark):
-    root = tempfile.mkdtemp(prefix="sink-")
-    name = "hct/2010: draft=1"
-    df = spark.createDataFrame([(name, 2010, 3)], "project string, year int, v int")
-    sinks.write_partitions(df, root, ["project", "year"])
-    back = sinks.read_partition(spark, root, project=name, year=2010).collect()
-    assert [(r.project, r.year, r.v) for r in back] == [(name, 2010, 3)]
-
-
 def test_scan_inputs_rejects_missing_columns(spark):
     folder = tempfile.mkdtemp(prefix="staged-")
     spark.createDataFrame([("1", "033")], "GEOID10 string, COUNTYFP10 string") \
@@ -132,14 +111,36 @@ def test_scan_inputs_on_tables(spark):
     assert all(m == [] for _, m in rows.values())
 
 
-def test_empty_result_replaces_a_partition(spark, tmp_path):
+def _finished(spark, root, rows, **values):
+    run = versions.Run(root, values)
+    run.write(rows, "list")
+    run.finish(spark)
+    return run
+
+
+def test_empty_result_replaces_an_earlier_one(spark, tmp_path):
     root = str(tmp_path / "lists")
     rows = spark.createDataFrame([(1,)], "v int")
-    for project in ("007", "1e3"):
-        sinks.write_partition(rows, root, project=project, year=2010)
-    sinks.write_partition(rows.limit(0), root, project="007", year=2010)
-    assert sinks.read_partition(spark, root, project="007", year=2010).count() == 0
-    assert sinks.read_partition(spark, root, project="1e3", year=2010).first() == ("1e3", 2010, 1)
+    special = "hct/2010: draft=1"
+    for project in ("007", "1e3", special):
+        _finished(spark, root, rows, project=project, year=2010)
+    first = versions.latest(spark, root, project="007", year=2010)
+    _finished(spark, root, rows.limit(0), project="007", year=2010)
+    assert versions.latest(spark, root, project="007", year=2010).read(spark, "list").count() == 0
+    assert versions.latest(spark, root, project="1e3", year=2010).read(spark, "list").first() == ("1e3", 2010, 1)
+    assert versions.latest(spark, root, project=special, year=2010).read(spark, "list").first() == (special, 2010, 1)
+    assert first.read(spark, "list").count() == 1
+    assert versions.latest(spark, root, project="7", year=2010) is None
+
+
+def test_unfinished_run_is_never_read(spark, tmp_path):
+    root = str(tmp_path / "lists")
+    run = _finished(spark, root, spark.range(3), project="p")
+    versions.Run(root, {"project": "p"}).write(spark.range(9), "list")
+    failing = spark.range(9).select(F.raise_error(F.lit("made to fail")).alias("id"))
+    with pytest.raises(Exception, match="made to fail"):
+        versions.Run(root, {"project": "p"}).write(failing, "list")
+    assert versions.latest(spark, root, project="p") == run
 
 
 def test_only_decimal_numbers_are_numbers(spark, tmp_path):
