@@ -43,49 +43,9 @@ def crossings_sql(px: str, py: str, rings: str, tag: str = "") -> str:
     return f"aggregate({rings}, 0, (acc{tag}, {r}) -> acc{tag} + {_edge_count(px, py, r, tag)})"
 
 
-def contains_edges_sql(px: str, py: str, edges: str, var: str = "e") -> str:
-    """SQL: point inside the polygon whose edges (ax, ay, bx, by) are given.
-
-    Summing crossings over the edges of all rings has the parity of the
-    even-odd rule, so one flat edge array serves holes and separate shells.
-    """
-    cross = (f"(({var}.bx - {var}.ax) * ({py} - {var}.ay) - ({px} - {var}.ax) * ({var}.by - {var}.ay))")
-    return (f"(size(filter({edges}, {var} -> (({var}.ay > {py}) <> ({var}.by > {py})) "
-            f"AND (CASE WHEN {var}.by > {var}.ay THEN {cross} > 0 ELSE {cross} < 0 END))) % 2 = 1)")
-
-
 def bbox(rings: str) -> dict[str, Column]:
     """Bounding box of a polygon as four columns (minx, miny, maxx, maxy)."""
-    pts = f"flatten({rings})"
-    return {
-        "minx": F.expr(f"array_min(transform({pts}, p -> p.x))"),
-        "miny": F.expr(f"array_min(transform({pts}, p -> p.y))"),
-        "maxx": F.expr(f"array_max(transform({pts}, p -> p.x))"),
-        "maxy": F.expr(f"array_max(transform({pts}, p -> p.y))"),
-    }
-
-
-def ring_boxes_sql(rings: str) -> str:
-    """SQL: bounding box of every ring, as structs (minx, miny, maxx, maxy)."""
-    return (f"transform({rings}, r -> named_struct("
-            f"'minx', array_min(transform(r, p -> p.x)), 'miny', array_min(transform(r, p -> p.y)), "
-            f"'maxx', array_max(transform(r, p -> p.x)), 'maxy', array_max(transform(r, p -> p.y))))")
-
-
-def box_cells_sql(boxes: str, cell: float) -> str:
-    """SQL: distinct grid cells (gx, gy) covered by any of the boxes."""
-    return (
-        f"array_distinct(flatten(transform({boxes}, rb -> flatten(transform("
-        f"sequence(CAST(floor(rb.minx / {cell}) AS BIGINT), CAST(floor(rb.maxx / {cell}) AS BIGINT)), "
-        f"cx -> transform(sequence(CAST(floor(rb.miny / {cell}) AS BIGINT), "
-        f"CAST(floor(rb.maxy / {cell}) AS BIGINT)), cy -> named_struct('gx', cx, 'gy', cy)))))))"
-    )
-
-
-def in_some_box_sql(px: str, py: str, boxes: str) -> str:
-    """SQL: the point lies in the closed box of at least one ring."""
-    return (f"exists({boxes}, rb -> {px} >= rb.minx AND {px} <= rb.maxx "
-            f"AND {py} >= rb.miny AND {py} <= rb.maxy)")
+    return {f"{end}{axis}": F.expr(f"array_{end}(transform(flatten({rings}), p -> p.{axis}))") for axis in "xy" for end in ("min", "max")}
 
 
 def cell_of(v: str, cell: float) -> Column:
@@ -101,6 +61,66 @@ def edges_sql(rings: str) -> str:
     )
 
 
+def _cross(e: str, qx: str, qy: str) -> str:
+    """SQL: which side of edge e a point lies on, as the sign of a cross product."""
+    return f"(({e}.bx - {e}.ax) * ({qy} - {e}.ay) - ({qx} - {e}.ax) * ({e}.by - {e}.ay))"
+
+
+def _right_of_corner(e: str, x: str, y: str) -> str:
+    """SQL: an edge that spans height y crosses it right of x; ends on one side of x decide alone."""
+    return (f"(CASE WHEN ({e}.ax > {x}) = ({e}.bx > {x}) THEN {e}.ax > {x} "
+            f"WHEN {e}.by > {e}.ay THEN {_cross(e, x, y)} > 0 ELSE {_cross(e, x, y)} < 0 END)")
+
+
+def _above_corner(e: str, x: str, y: str) -> str:
+    """SQL: an edge that spans x passes above height y there; the same side test as :func:`_right_of_corner`."""
+    return (f"(CASE WHEN ({e}.ay > {y}) = ({e}.by > {y}) THEN {e}.ay > {y} "
+            f"WHEN {_cross(e, x, y)} = 0 THEN ({e}.by > {e}.ay) = ({e}.bx > {e}.ax) "
+            f"WHEN {e}.bx > {e}.ax THEN {_cross(e, x, y)} < 0 ELSE {_cross(e, x, y)} > 0 END)")
+
+
+def bands_sql(rings: str, cell: float) -> str:
+    """SQL: the rows of grid cells that a polygon's edges touch, each with these edges.
+
+    An edge carries the first and last column (from, to) that it touches in the row,
+    a little too many rather than too few.
+    """
+    rows = (f"transform({edges_sql(rings)}, e -> named_struct('e', e, 'low', CAST(floor(least(e.ay, e.by) / {cell}) AS BIGINT), "
+            f"'high', CAST(floor(greatest(e.ay, e.by) / {cell}) AS BIGINT)))")
+    at = lambda y: f"CASE WHEN r.e.ay = r.e.by THEN r.e.ax ELSE r.e.ax + ({y} - r.e.ay) * (r.e.bx - r.e.ax) / (r.e.by - r.e.ay) END"
+    below = at(f"greatest(least(r.e.ay, r.e.by), gy * {cell}D)")
+    above = f"CASE WHEN r.e.ay = r.e.by THEN r.e.bx ELSE {at(f'least(greatest(r.e.ay, r.e.by), (gy + 1) * {cell}D)')} END"
+    cut = (f"transform(filter(a, r -> r.low <= gy AND r.high >= gy), r -> transform(array(named_struct('p', {below}, 'q', {above})), "
+           f"x -> named_struct('ax', r.e.ax, 'ay', r.e.ay, 'bx', r.e.bx, 'by', r.e.by, "
+           f"'from', CAST(ceil(least(x.p, x.q) / {cell} - 1e-6) AS BIGINT) - 1, "
+           f"'to', CAST(floor(greatest(x.p, x.q) / {cell} + 1e-6) AS BIGINT)))[0])")
+    return (f"flatten(transform(array({rows}), a -> transform(CASE WHEN size(a) > 0 THEN "
+            f"sequence(array_min(transform(a, r -> r.low)), array_max(transform(a, r -> r.high))) ELSE array() END, "
+            f"gy -> named_struct('gy', gy, 'edges', {cut}))))")
+
+
+def cells_sql(band: str, cell: float) -> str:
+    """SQL: the cells of a row that a polygon touches: column, whether the lower right corner is inside, edges."""
+    x, y = f"((gx + 1) * {cell}D)", f"({band}.gy * {cell}D)"
+    inside = f"size(filter({band}.edges, e -> (e.ay > {y}) <> (e.by > {y}) AND {_right_of_corner('e', x, y)})) % 2 = 1"
+    return (f"filter(transform(sequence(array_min(transform({band}.edges, e -> e.from)), array_max(transform({band}.edges, e -> e.to))), "
+            f"gx -> named_struct('gx', gx, 'inside', {inside}, 'edges', filter({band}.edges, e -> e.from <= gx AND e.to >= gx))), "
+            f"c -> c.inside OR size(c.edges) > 0)")
+
+
+def in_cell_sql(px: str, py: str, cell: float, prefix: str, tag: str = "c") -> str:
+    """SQL: a point inside the polygon, from what one grid cell keeps of it ({prefix}gx, gy, inside, edges).
+
+    The way from the cell's lower right corner up its right border and then left to the
+    point crosses only edges of the cell; each crossing changes sides.
+    """
+    e, x, y = f"e{tag}", f"(({prefix}gx + 1) * {cell}D)", f"({prefix}gy * {cell}D)"
+    across = (f"(({e}.ay > {py}) <> ({e}.by > {py}) AND (CASE WHEN {e}.by > {e}.ay THEN {_cross(e, px, py)} > 0 "
+              f"ELSE {_cross(e, px, py)} < 0 END) <> {_right_of_corner(e, x, py)})")
+    up = f"(({e}.ax > {x}) <> ({e}.bx > {x}) AND {_above_corner(e, x, y)} <> {_above_corner(e, x, py)})"
+    return f"({prefix}inside <> (size(filter({prefix}edges, {e} -> {across} <> {up})) % 2 = 1))"
+
+
 def _orient(ax, ay, bx, by, cx, cy) -> str:
     return f"sign(({bx} - {ax}) * ({cy} - {ay}) - ({by} - {ay}) * ({cx} - {ax}))"
 
@@ -132,16 +152,18 @@ def corners_sql(rings: str) -> str:
     return f"transform(filter({rings}, r -> size(r) > 0), r -> r[0])"
 
 
-def closed_regions_meet(a_edges: str, a_corners: str, b_edges: str, b_corners: str) -> Column:
-    """Column: the closed regions of two polygons share a point.
+def regions_meet_in_cell(a: str, b: str, cell: float) -> Column:
+    """Column: what one grid cell keeps of two polygons shows that their closed regions share a point.
 
     Either two boundary edges share a point, or, with disjoint boundaries, some
-    ring of one lies inside the other, which one vertex of each ring shows.  A
-    polygon lying wholly in the other's hole fails both tests.
+    ring of one lies inside the other, which one vertex of each ring shows in its
+    cell.  A polygon lying wholly in the other's hole fails both tests.
     """
-    edges_meet = f"exists({a_edges}, e -> exists({b_edges}, f -> {segments_touch_sql('e', 'f')}))"
-    a_in_b = f"exists({a_corners}, p -> {contains_edges_sql('p.x', 'p.y', b_edges, 'g')})"
-    b_in_a = f"exists({b_corners}, q -> {contains_edges_sql('q.x', 'q.y', a_edges, 'h')})"
+    near = ("least(e.ax, e.bx) <= greatest(f.ax, f.bx) AND least(f.ax, f.bx) <= greatest(e.ax, e.bx) AND "
+            "least(e.ay, e.by) <= greatest(f.ay, f.by) AND least(f.ay, f.by) <= greatest(e.ay, e.by)")
+    edges_meet = f"exists({a}edges, e -> exists({b}edges, f -> {near} AND {segments_touch_sql('e', 'f')}))"
+    a_in_b = f"exists({a}corners, p -> {in_cell_sql('p.x', 'p.y', cell, b, 'g')})"
+    b_in_a = f"exists({b}corners, q -> {in_cell_sql('q.x', 'q.y', cell, a, 'h')})"
     return F.expr(f"({edges_meet}) OR {a_in_b} OR {b_in_a}")
 
 

@@ -1,19 +1,18 @@
 """Spatial joins that replace the hand GIS steps of a run.
 
-Points and polygons meet through a grid: every polygon is exploded to the grid
-cells its bounding box covers, every point to the one cell holding it, and the
-two sides are equi-joined on the cell.  The exact test (ray casting, edge
-intersection) runs in the join condition after a bounding-box check, so only
-nearby candidates are tested.  The cell size is a parameter; it should be about
-the size of the smaller polygons (blocks), since large polygons then cover more
-cells.  Dense cells are split by adaptive execution's skew handling, and points
-with missing coordinates get cells that match nothing, spread by a hash instead
-of gathering under a null key.
+Points and polygons meet through a grid.  Every polygon is cut into the grid cells
+that it touches; a cell keeps the edges that cross it and whether one of its corners is
+inside, which is all that the exact tests need there.  A polygon's data thus grows with its
+edges and its cells, not with their product.  Every point has one cell, and both sides
+are equi-joined on it.  The cell size is a parameter; it should be about the size of
+the smaller polygons (blocks), since large polygons then cover more cells.  Dense cells
+are split by adaptive execution's skew handling, and points with missing coordinates
+get cells that match nothing, spread by a hash instead of gathering under a null key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apportion.functions import geometry as G
@@ -23,29 +22,24 @@ DEFAULT_CELL = 1000.0
 
 
 def polygon_cells(polygons: DataFrame, cell: float, prefix: str) -> DataFrame:
-    """One row per polygon and grid cell touched by the box of one of its rings.
-
-    Adds ``{prefix}gx``, ``{prefix}gy`` (the cell), the polygon's bounding box
-    ``{prefix}minx`` ..., its ring boxes ``{prefix}boxes``, all covered cells
-    ``{prefix}cells`` and the flat edge array ``{prefix}edges``, all computed
-    once per polygon before it is repeated for its cells.  Covering ring boxes
-    rather than the whole box keeps a polygon with two distant shells from
-    covering the ground between them.
+    """One row per polygon and grid cell that it touches, without ``rings``.
+
+    Adds the cell (``{prefix}gx``, ``{prefix}gy``), the edges that cross it
+    (``{prefix}edges``), whether its lower right corner is inside the polygon
+    (``{prefix}inside``), the first vertices of rings in it (``{prefix}corners``), and
+    the polygon's box (``{prefix}minx`` ...), which rules out most points cheaply.
+    Polygons are cut into rows of cells first, so the rows of a polygon hold
+    each of its edges about once, however many cells it covers.
     """
-    box = G.bbox("rings")
-    boxes = G.ring_boxes_sql("rings")
-    with_box = polygons.select(
-        "*", *[c.alias(prefix + n) for n, c in box.items()],
-        F.expr(boxes).alias(prefix + "boxes"),
-        F.expr(G.edges_sql("rings")).alias(prefix + "edges"),
-    ).withColumn(prefix + "cells", F.expr(G.box_cells_sql(prefix + "boxes", cell)))
-    return (
-        with_box
-        .withColumn("_cell", F.explode(prefix + "cells"))
-        .withColumn(prefix + "gx", F.col("_cell.gx"))
-        .withColumn(prefix + "gy", F.col("_cell.gy"))
-        .drop("_cell")
-    )
+    box = {prefix + name: c for name, c in G.bbox("rings").items()}
+    polygons = polygons.withColumns(box)
+    columns = [F.col(c) for c in polygons.columns if c != "rings"]
+    bands = polygons.select(*columns, F.expr(G.corners_sql("rings")).alias("_corners"), F.explode(F.expr(G.bands_sql("rings", cell))).alias("_band"))
+    here = f"filter(_corners, p -> floor(p.x / {cell}) = _cell.gx AND floor(p.y / {cell}) = _band.gy)"
+    return (bands.where("size(_band.edges) > 0").withColumn("_cell", F.explode(F.expr(G.cells_sql("_band", cell))))
+            .select(*columns, F.col("_cell.gx").alias(prefix + "gx"), F.col("_band.gy").alias(prefix + "gy"),
+                    F.col("_cell.inside").alias(prefix + "inside"), F.col("_cell.edges").alias(prefix + "edges"),
+                    F.expr(here).alias(prefix + "corners")))
 
 
 # Cells given to points without coordinates: far below any real cell, spread over
@@ -63,18 +57,15 @@ def point_cells(points: DataFrame, cell: float) -> DataFrame:
             .withColumn("gy", F.when(missing, F.lit(_NO_CELL_BASE)).otherwise(G.cell_of("y", cell))))
 
 
-def _in_box(prefix: str):
-    return ((F.col("x") >= F.col(prefix + "minx")) & (F.col("x") <= F.col(prefix + "maxx"))
-            & (F.col("y") >= F.col(prefix + "miny")) & (F.col("y") <= F.col(prefix + "maxy")))
+def _in_box(prefix: str) -> Column:
+    return F.col("x").between(F.col(prefix + "minx"), F.col(prefix + "maxx")) & F.col("y").between(F.col(prefix + "miny"), F.col(prefix + "maxy"))
 
 
-def _join_points(pts: DataFrame, polys: DataFrame, prefix: str) -> DataFrame:
+def _join_points(pts: DataFrame, polys: DataFrame, prefix: str, cell: float) -> DataFrame:
     """Left-join located points to the polygons of their cell that contain them."""
-    p = polys.drop("rings")
-    cond = ((pts["gx"] == p[prefix + "gx"]) & (pts["gy"] == p[prefix + "gy"])
-            & _in_box(prefix) & F.expr(G.in_some_box_sql("x", "y", prefix + "boxes"))
-            & F.expr(G.contains_edges_sql("x", "y", prefix + "edges")))
-    return pts.join(p, cond, "left")
+    p = polys.drop(prefix + "corners")
+    same_cell = (pts["gx"] == p[prefix + "gx"]) & (pts["gy"] == p[prefix + "gy"])
+    return pts.join(p, same_cell & _in_box(prefix) & F.expr(G.in_cell_sql("x", "y", cell, prefix)), "left")
 
 
 def tag_points(points: DataFrame, blocks: DataFrame | None, zones: DataFrame | None,
@@ -93,16 +84,16 @@ def tag_points(points: DataFrame, blocks: DataFrame | None, zones: DataFrame | N
     out = point_cells(points, cell)
     if blocks is not None:
         b = polygon_cells(blocks.select("GEOID10", "rings"), cell, "b_")
-        out = (_join_points(out, b.withColumnRenamed("GEOID10", "b_GEOID10"), "b_")
+        out = (_join_points(out, b.withColumnRenamed("GEOID10", "b_GEOID10"), "b_", cell)
                .groupBy(*cols).agg(F.min("b_GEOID10").alias("GEOID10")))
         if zones is not None:
             out = point_cells(out, cell)
     if zones is not None:
         z = polygon_cells(zones.select("CNTYNAME", "code", "CityID", "rings"), cell, "z_")
         z = z.select(*[F.col(c).alias("z_" + c) for c in ("CNTYNAME", "code", "CityID")],
-                     *[c for c in z.columns if c.startswith("z_")], "rings")
+                     *[c for c in z.columns if c.startswith("z_")])
         keep = [c for c in out.columns if c not in ("gx", "gy")]
-        out = (_join_points(out, z, "z_")
+        out = (_join_points(out, z, "z_", cell)
                .select(*keep, "z_CNTYNAME", "z_code", "z_CityID").distinct()
                .withColumnRenamed("z_CNTYNAME", "CNTYNAME")
                .withColumnRenamed("z_code", "code")
@@ -110,33 +101,15 @@ def tag_points(points: DataFrame, blocks: DataFrame | None, zones: DataFrame | N
     return out.drop("gx", "gy")
 
 
-def _boxed_cells(polygons: DataFrame, key: str, cell: float, prefix: str) -> DataFrame:
-    """Key, bounding box and one grid cell per row; nothing that grows with the polygon."""
-    box = {prefix + n: c for n, c in G.bbox("rings").items()}
-    return polygons.select(key, *[c.alias(n) for n, c in box.items()],
-                           F.explode(F.expr(G.box_cells_sql(f"({G.ring_boxes_sql('rings')})", cell))).alias("_cell"))
-
-
 def blocks_meeting_zones(blocks: DataFrame, zones: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
     """Block ids whose closed region shares a point with some zone's closed region.
 
-    Cells carry only ids and boxes; they are reduced to distinct (block, zone) pairs
-    before the edges are attached by id, so each pair is tested once.  Two closed
-    regions that share a point share it inside a ring box of each, hence inside
-    a cell both cover.
+    Both layers meet by grid cell, where only the edges that cross it are compared.
     """
-    b, z = _boxed_cells(blocks, "GEOID10", cell, "b_"), _boxed_cells(zones, "zone_id", cell, "z_")
-    overlap = ((F.col("b_minx") <= F.col("z_maxx")) & (F.col("z_minx") <= F.col("b_maxx"))
-               & (F.col("b_miny") <= F.col("z_maxy")) & (F.col("z_miny") <= F.col("b_maxy")))
-    pairs = b.join(z, "_cell").where(overlap).select("GEOID10", "zone_id").distinct()
-
-    def shapes(polygons: DataFrame, key: str, prefix: str) -> DataFrame:
-        return polygons.select(key, F.expr(G.edges_sql("rings")).alias(prefix + "edges"),
-                               F.expr(G.corners_sql("rings")).alias(prefix + "corners"))
-
-    # blocks are small; the zones' long edge arrays come last and are not shuffled again
-    shaped = pairs.join(shapes(blocks, "GEOID10", "b_"), "GEOID10").join(shapes(zones, "zone_id", "z_"), "zone_id")
-    return shaped.where(G.closed_regions_meet("b_edges", "b_corners", "z_edges", "z_corners")).select("GEOID10").distinct()
+    b = polygon_cells(blocks.select("GEOID10", "rings"), cell, "b_")
+    z = polygon_cells(zones.select("rings"), cell, "z_")
+    same_cell = (b["b_gx"] == z["z_gx"]) & (b["b_gy"] == z["z_gy"])
+    return b.join(z, same_cell & G.regions_meet_in_cell("b_", "z_", cell), "left_semi").select("GEOID10").distinct()
 
 
 def centroids(blocks: DataFrame) -> DataFrame:

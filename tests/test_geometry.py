@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
+import numpy as np
 import pytest
 
 from compare import data_dir
@@ -210,3 +211,47 @@ def test_centroids_table(tables):
         ga, gx, gy = got[r.GEOID10]
         assert math.isclose(ga, a, rel_tol=1e-9)
         assert math.isclose(gx, cx, abs_tol=1e-6) and math.isclose(gy, cy, abs_tol=1e-6)
+
+
+def _coast(n, radius, centre, seed):
+    """A made-up jagged ring of n edges with whole coordinates."""
+    rng = np.random.default_rng(seed)
+    angles, reach = np.arange(n) * 2 * np.pi / n, radius * rng.uniform(.9, 1, n)
+    ring = np.stack([centre[0] + reach * np.cos(angles), centre[1] + reach * np.sin(angles)], axis=1).round().astype(int)
+    return [tuple(map(int, p)) for p in [*ring, ring[0]]]
+
+
+def _inside_whole(px, py, rings):
+    """Even-odd ray casting for whole coordinates, exact."""
+    crossings = 0
+    for ring in rings:
+        (ax, ay), (bx, by) = np.array(ring[:-1], np.int64).T, np.array(ring[1:], np.int64).T
+        side = (bx - ax) * (py - ay) - (px - ax) * (by - ay)
+        crossings += int((((ay > py) != (by > py)) & np.where(by > ay, side > 0, side < 0)).sum())
+    return crossings % 2 == 1
+
+
+def test_detailed_polygons(spark):
+    zones = {1: [_coast(10_000, 60_000, (0, 0), 1), _coast(3_000, 9_000, (5_000, 5_000), 2)[::-1]], 2: [_coast(10_000, 50_000, (90_000, 0), 3)]}
+    rng = np.random.default_rng(4)
+    corners = [p for rings in zones.values() for ring in rings for p in ring[::150]]
+    places = [tuple(map(int, p)) for p in rng.integers(-70_000, 150_000, (400, 2))] + corners
+    table = spark.createDataFrame([(k, str(k), None, k, as_struct(v)) for k, v in zones.items()],
+                                  "zone_id long, CNTYNAME string, code string, CityID long, rings array<array<struct<x: double, y: double>>>")
+    points = spark.createDataFrame([(k, float(x), float(y)) for k, (x, y) in enumerate(places)], "parcel_id long, x double, y double")
+    tagged = S.tag_points(points, None, table).collect()
+    got = {(r.parcel_id, r.CityID) for r in tagged if r.CityID is not None}
+    assert got == {(k, z) for k, p in enumerate(places) for z, rings in zones.items() if _inside_whole(*p, rings)}
+    assert {r.parcel_id for r in tagged} == set(range(len(places)))
+
+    cells = S.polygon_cells(table, 1000.0, "z_").selectExpr("count(*) as cells", "sum(size(z_edges)) as edges").first()
+    assert cells.edges < 4 * 23_000 and cells.cells < 22_000
+
+    squares = {f"{x},{y}": [square(x, y, 400)] for x, y in places[:400]} | {"coast": [_coast(10_000, 40_000, (-95_000, 0), 5)]}
+    blocks = spark.createDataFrame([(k, as_struct(v)) for k, v in squares.items()],
+                                   "GEOID10 string, rings array<array<struct<x: double, y: double>>>")
+    met = {r.GEOID10 for r in S.blocks_meeting_zones(blocks, table).collect()}
+    hit = lambda x, y: any(_inside_whole(*p, rings) for rings in zones.values() for p in [(x, y), (x, y + 400), (x + 400, y + 400), (x + 400, y)])
+    reaches = lambda x, y: any(x <= px <= x + 400 and y <= py <= y + 400 for rings in zones.values() for ring in rings for px, py in ring)
+    # squares whose corners all lie outside meet a coast only where a coast corner lies in them
+    assert met - {"coast"} == {f"{x},{y}" for x, y in places[:400] if hit(x, y) or reaches(x, y)} and "coast" in met
