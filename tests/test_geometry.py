@@ -231,6 +231,17 @@ def _inside_whole(px, py, rings):
     return crossings % 2 == 1
 
 
+def _edges_meet(a, b) -> bool:
+    """Whether two rings with whole coordinates share a point, exact."""
+    p, q = np.array(a, np.int64)[:, None], np.array(b, np.int64)[None]
+    turn = lambda a, b, c: np.sign((b - a)[..., 0] * (c - a)[..., 1] - (b - a)[..., 1] * (c - a)[..., 0])
+    between = lambda a, b, c: ((np.minimum(a, b) <= c) & (c <= np.maximum(a, b))).all(axis=-1)
+    p1, p2, q1, q2 = p[:-1], p[1:], q[:, :-1], q[:, 1:]
+    sides = turn(q1, q2, p1), turn(q1, q2, p2), turn(p1, p2, q1), turn(p1, p2, q2)
+    on = [(side == 0) & between(*ends) for side, ends in zip(sides, ((q1, q2, p1), (q1, q2, p2), (p1, p2, q1), (p1, p2, q2)))]
+    return bool(((sides[0] * sides[1] < 0) & (sides[2] * sides[3] < 0) | np.logical_or.reduce(on)).any())
+
+
 def test_detailed_polygons(spark):
     zones = {1: [_coast(10_000, 60_000, (0, 0), 1), _coast(3_000, 9_000, (5_000, 5_000), 2)[::-1]], 2: [_coast(10_000, 50_000, (90_000, 0), 3)]}
     rng = np.random.default_rng(4)
@@ -251,7 +262,7 @@ def test_detailed_polygons(spark):
     blocks = spark.createDataFrame([(k, as_struct(v)) for k, v in squares.items()],
                                    "GEOID10 string, rings array<array<struct<x: double, y: double>>>")
     met = {r.GEOID10 for r in S.blocks_meeting_zones(blocks, table).collect()}
-    hit = lambda x, y: any(_inside_whole(*p, rings) for rings in zones.values() for p in [(x, y), (x, y + 400), (x + 400, y + 400), (x + 400, y)])
-    reaches = lambda x, y: any(x <= px <= x + 400 and y <= py <= y + 400 for rings in zones.values() for ring in rings for px, py in ring)
-    # squares whose corners all lie outside meet a coast only where a coast corner lies in them
-    assert met - {"coast"} == {f"{x},{y}" for x, y in places[:400] if hit(x, y) or reaches(x, y)} and "coast" in met
+    rings = [ring for rings in zones.values() for ring in rings]
+    want = {f"{x},{y}" for x, y in places[:400]
+            if any(_inside_whole(x, y, z) for z in zones.values()) or any(_edges_meet(square(x, y, 400), ring) for ring in rings)}
+    assert met - {"coast"} == want and "coast" in met and 50 < len(want) < 390
