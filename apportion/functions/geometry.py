@@ -217,3 +217,34 @@ def region_from_moments(moments: str, rings: str) -> Column:
     # a degenerate polygon (zero area) has no centroid: try_divide gives null
     return F.expr(f"named_struct('area', abs({area}), 'cx', try_divide({mx}, {area}) + {x0}, "
                   f"'cy', try_divide({my}, {area}) + {y0})")
+
+
+def signed_edges_sql(rings: str, moments: str) -> str:
+    """SQL: the edges of a region from left to right, with the sign of the ground below them.
+
+    Adding up the ground below all edges with these signs gives the region: the upper
+    edges of shells count 1, the lower ones -1, and those of holes the other way round.
+    """
+    sign = f"(CASE WHEN {moments}[i].hole = ({moments}[i].a < 0) THEN -1D ELSE 1D END)"
+    return (f"flatten(transform({rings}, (r, i) -> transform(filter(sequence(0, greatest(size(r) - 2, 0)), "
+            f"k -> k + 1 < size(r) AND r[k].x <> r[k + 1].x), k -> CASE WHEN r[k].x < r[k + 1].x "
+            f"THEN named_struct('lx', r[k].x, 'ly', r[k].y, 'rx', r[k + 1].x, 'ry', r[k + 1].y, 's', {sign}) "
+            f"ELSE named_struct('lx', r[k + 1].x, 'ly', r[k + 1].y, 'rx', r[k].x, 'ry', r[k].y, 's', -{sign}) END)))")
+
+
+def shared_area_sql(a: str, b: str) -> str:
+    """SQL: area that two regions share, from their signed edges.
+
+    The ground below both of two edges is the integral of the lower one over the range
+    that they share; its signed sum over all pairs of edges is the shared area.
+    Heights are taken from the first edge, for precision.
+    """
+    at = lambda e, x: f"({e}.ly - y0 + ({x} - {e}.lx) * ({e}.ry - {e}.ly) / ({e}.rx - {e}.lx))"
+    spans = f"filter({b}, f -> f.lx < e.rx AND f.rx > e.lx)"
+    ends = "named_struct('l', greatest(e.lx, f.lx), 'r', least(e.rx, f.rx))"
+    heights = (f"transform(array({ends}), g -> named_struct('w', g.r - g.l, 'sum', {at('e', 'g.l')} + {at('e', 'g.r')} + {at('f', 'g.l')} + {at('f', 'g.r')}, "
+               f"'dl', {at('e', 'g.l')} - {at('f', 'g.l')}, 'dr', {at('e', 'g.r')} - {at('f', 'g.r')}))[0]")
+    apart = "(CASE WHEN h.dl * h.dr < 0 THEN (h.dl * h.dl + h.dr * h.dr) / (abs(h.dl) + abs(h.dr)) ELSE abs(h.dl + h.dr) END)"
+    below = f"transform(array({heights}), h -> h.w * (h.sum - {apart}) / 4)[0]"
+    return (f"coalesce(aggregate(transform({a}, e -> aggregate(transform({spans}, f -> e.s * f.s * {below}), 0D, (t, v) -> t + v)), "
+            f"0D, (t, v) -> t + v), 0D)").replace("y0", f"{a}[0].ly")

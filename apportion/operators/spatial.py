@@ -68,6 +68,17 @@ def _join_points(pts: DataFrame, polys: DataFrame, prefix: str, cell: float) ->
     return pts.join(p, same_cell & _in_box(prefix) & F.expr(G.in_cell_sql("x", "y", cell, prefix)), "left")
 
 
+def tag_smallest(points: DataFrame, polygons: DataFrame, key: str, name: str, cell: float = DEFAULT_CELL) -> DataFrame:
+    """Point columns and ``name``: the smallest ``key`` among the polygons holding the point, or null.
+
+    Grouping goes by the point's own columns, not by its cell, so a cell that holds many
+    points can be split.
+    """
+    own = points.columns
+    p = polygon_cells(polygons.select(F.col(key).alias("p_key"), "rings"), cell, "p_")
+    return _join_points(point_cells(points, cell), p, "p_", cell).groupBy(*own).agg(F.min("p_key").alias(name))
+
+
 def tag_points(points: DataFrame, blocks: DataFrame | None, zones: DataFrame | None,
                cell: float = DEFAULT_CELL) -> DataFrame:
     """Tag points (id, x, y) with their block and the keys of every zone holding them.
@@ -76,29 +87,19 @@ def tag_points(points: DataFrame, blocks: DataFrame | None, zones: DataFrame | N
     when ``blocks`` is given, and ``CNTYNAME, code, CityID`` once per distinct
     key set of the containing zones (one null row if none) when ``zones`` is
     given.  Each side is a left join on the grid cell, so every point is kept;
-    a point without coordinates matches nothing.  The per-point minimum and
-    distinct group by the point's own columns, not by its cell, so a cell that
-    holds many points can be split.
+    a point without coordinates matches nothing.
     """
-    cols = points.columns
-    out = point_cells(points, cell)
-    if blocks is not None:
-        b = polygon_cells(blocks.select("GEOID10", "rings"), cell, "b_")
-        out = (_join_points(out, b.withColumnRenamed("GEOID10", "b_GEOID10"), "b_", cell)
-               .groupBy(*cols).agg(F.min("b_GEOID10").alias("GEOID10")))
-        if zones is not None:
-            out = point_cells(out, cell)
+    out = points if blocks is None else tag_smallest(points, blocks, "GEOID10", "GEOID10", cell)
     if zones is not None:
         z = polygon_cells(zones.select("CNTYNAME", "code", "CityID", "rings"), cell, "z_")
         z = z.select(*[F.col(c).alias("z_" + c) for c in ("CNTYNAME", "code", "CityID")],
                      *[c for c in z.columns if c.startswith("z_")])
-        keep = [c for c in out.columns if c not in ("gx", "gy")]
-        out = (_join_points(out, z, "z_", cell)
-               .select(*keep, "z_CNTYNAME", "z_code", "z_CityID").distinct()
+        out = (_join_points(point_cells(out, cell), z, "z_", cell)
+               .select(*out.columns, "z_CNTYNAME", "z_code", "z_CityID").distinct()
                .withColumnRenamed("z_CNTYNAME", "CNTYNAME")
                .withColumnRenamed("z_code", "code")
                .withColumnRenamed("z_CityID", "CityID"))
-    return out.drop("gx", "gy")
+    return out
 
 
 def blocks_meeting_zones(blocks: DataFrame, zones: DataFrame, cell: float = DEFAULT_CELL) -> DataFrame:
@@ -117,3 +118,22 @@ def centroids(blocks: DataFrame) -> DataFrame:
     moments = blocks.select("GEOID10", "rings", G.ring_moments("rings").alias("_m"))
     return moments.select("GEOID10", G.region_from_moments("_m", "rings").alias("_c")).select(
         "GEOID10", F.col("_c.area").alias("area"), F.col("_c.cx").alias("cx"), F.col("_c.cy").alias("cy"))
+
+
+def overlap_areas(blocks: DataFrame, zones: DataFrame, least: float, cell: float = DEFAULT_CELL) -> DataFrame:
+    """Shared area of every block and zone that share more than ``least``, with the area of each.
+
+    Pairs come from common grid cells; each pair's area is then summed over its edges.
+    """
+    def layer(polygons: DataFrame, key: str, prefix: str) -> tuple[DataFrame, DataFrame]:
+        cells = polygon_cells(polygons.select(key, "rings"), cell, prefix).select(key, prefix + "gx", prefix + "gy")
+        moments = polygons.select(key, "rings", G.ring_moments("rings").alias("_m"))
+        return cells, moments.select(key, F.expr(G.signed_edges_sql("rings", "_m")).alias(prefix + "edges"),
+                                     G.region_from_moments("_m", "rings")["area"].alias(prefix + "area"))
+
+    (b_cells, b), (z_cells, z) = layer(blocks, "GEOID10", "b_"), layer(zones, "zone_id", "z_")
+    pairs = b_cells.join(z_cells, (F.col("b_gx") == F.col("z_gx")) & (F.col("b_gy") == F.col("z_gy"))).select("GEOID10", "zone_id").distinct()
+    # blocks are small; the zones' long edge arrays come last and are not shuffled again
+    return (pairs.join(b, "GEOID10").join(z, "zone_id")
+            .select("GEOID10", "zone_id", F.expr(G.shared_area_sql("b_edges", "z_edges")).alias("overlap_area"), "b_area", "z_area")
+            .where(F.col("overlap_area") > least))
