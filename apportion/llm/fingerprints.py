@@ -1,18 +1,16 @@
 """Document fingerprints by winnowing, with built-in column functions only.
 
-Words are hashed, every run of ``GRAM`` words gets the hash of its word hashes, and
-of every ``WINDOW`` consecutive runs the smallest hash is chosen, the rightmost of
-equal ones.  Two texts that share GRAM + WINDOW - 1 = 20 consecutive words share a
-chosen hash, and the position of each is kept.  That leaves short texts with a hash or
-two, which a small edit can change, so texts of up to ``SHORT`` characters also keep the
-hash of every run of ``LETTERS`` characters: two of them that share so many consecutive
-characters share a hash.
-
-A chosen run is one long: 39 bits of hash above 24 bits that fall with its position
-(counted modulo 2**24 words), so that the least value is the smallest hash furthest
-to the right.  Words end at white space, and after each ideograph, kana or hangul
-syllable.  A missing text counts as empty; a text of fewer words than a run has the
-hash of all its words.  No text is without a fingerprint.
+A text is split into words, long words into pieces of ``LETTERS`` characters, and an empty
+piece is put first.  Every run of ``GRAM`` pieces gets the hash of their hashes.  Of every
+``WINDOW`` consecutive runs the smallest hash is chosen, the rightmost of equal ones.
+Windows also reach over both ends of a text, so its first and last runs are always
+chosen, and even a word or two keep several hashes.  Two texts that share
+GRAM + WINDOW - 1 consecutive pieces share a chosen hash, and the place of each is kept.
+
+A chosen run is one long: 39 bits of hash above 24 bits that fall with its place
+(the number of runs before it, modulo 2**24), so that the least value is the smallest
+hash furthest to the right.  Words end at white space, and after each ideograph, kana or
+hangul syllable.  A missing text counts as empty.  No text is without a fingerprint.
 """
 
 from __future__ import annotations
@@ -24,13 +22,12 @@ from pyspark.sql import functions as F
 
 from .shared import table
 
-GRAM = 5
-WINDOW = 16
-SHORT = 256
+GRAM = 2
+WINDOW = 8
 LETTERS = 5
 PLACES = 1 << 24
 
-WORDS = r"\s+|(?<=[぀-ヿ㐀-鿿가-힯])"
+PIECES = rf"\s+|(?<=\G\S{{{LETTERS}}})(?=\S)|(?<=[぀-ヿ㐀-鿿가-힯])"
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -52,23 +49,17 @@ def _packed(hash: Column, place: Column) -> Column:
     return F.shiftleft(F.shiftrightunsigned(hash, 25), 24) + (PLACES - 1 - place % PLACES)
 
 
-def _letter_runs(text: Column) -> Column:
-    """Every run of characters of a short text, placed at the word that it starts in; none for other texts."""
-    runs = F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - (LETTERS - 1), F.lit(1))), lambda i: _packed(
-        F.xxhash64(F.substring(text, i, F.lit(LETTERS))), F.size(F.split(F.substring(text, F.lit(1), i - 1), WORDS)) - 1))
-    return F.when(F.length(text) <= SHORT, runs).otherwise(F.array().cast("array<long>"))
-
-
 def winnowed(text: Column) -> Column:
-    """The chosen runs of a text, as array<long>: those of words in order of position, then those of characters."""
-    words = F.transform(F.split(F.coalesce(text, F.lit("")), WORDS), lambda w: F.xxhash64(w))
-    runs = _first(_each(words, lambda x, after, i: _packed(F.xxhash64(x, *(after(k) for k in range(1, GRAM))), i)), GRAM - 1)
+    """The chosen runs of a text in order of place, as array<long>."""
+    pieces = F.concat(F.array(F.lit("")), F.split(F.coalesce(text, F.lit("")), PIECES))
+    runs = _first(_each(F.transform(pieces, lambda w: F.xxhash64(w)), lambda x, after, i: _packed(F.xxhash64(x, *(after(k) for k in range(1, GRAM))), i)), GRAM - 1)
+    runs = F.concat(F.array_repeat(F.lit(None).cast("long"), WINDOW - 1), runs)
     reach = 1
     while reach < WINDOW:
         step = min(reach, WINDOW - reach)
         runs = _each(runs, lambda x, after, i, step=step: F.least(x, after(step)))
         reach += step
-    return F.array_distinct(F.concat(_first(runs, WINDOW - 1), _letter_runs(F.coalesce(text, F.lit("")))))
+    return F.array_distinct(runs)
 
 
 def hashes(chosen: Column) -> Column:
@@ -76,7 +67,7 @@ def hashes(chosen: Column) -> Column:
 
 
 def positions(chosen: Column) -> Column:
-    """The first word of each chosen run."""
+    """How many runs lie before each chosen one."""
     return F.transform(chosen, lambda x: F.lit(PLACES - 1) - x.bitwiseAND(F.lit(PLACES - 1)))
 
 

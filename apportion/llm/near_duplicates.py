@@ -243,11 +243,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each component, with all columns; of rows with equal doc_id one stays."""
-    dropped = near_duplicates(docs).where(~F.col("kept")).select("doc_id").distinct()
-    nameless = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    return (docs.join(dropped, "doc_id", "left_anti").select(*docs.columns).withColumn("_nameless", nameless)
-            .dropDuplicates(["doc_id", "_nameless"]).drop("_nameless"))
+    """One document of each component, with all columns.
+
+    Rows that are equal in doc_id and text count once.  A doc_id that stands for several
+    texts can't name one of them, so these texts all stay.
+    """
+    text = F.xxhash64("text")
+    repeated = written(docs.where("doc_id is not null").groupBy("doc_id").agg(
+        F.count("*").alias("n"), (F.min(text) == F.max(text)).alias("same")).where("n > 1"), "repeated-ids")
+    dropped = near_duplicates(docs.join(repeated.where("not same"), "doc_id", "left_anti")).where(~F.col("kept")).select("doc_id").distinct()
+    left = docs.join(dropped, "doc_id", "left_anti")
+    again = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return left.join(repeated, "doc_id", "left_anti").unionByName(again).select(*docs.columns)
 
 
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:

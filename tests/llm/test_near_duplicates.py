@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 
+import xxhash
 from pyspark.sql import functions as F
 
 from apportion.llm import fingerprints, near_duplicates
@@ -87,6 +88,13 @@ def test_one_of_each_component_stays(spark):
     assert near_duplicates.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_under_one_id_are_not_lost(spark):
+    one, two = (" ".join(f"{x}{i}" for i in range(50)) for x in "ab")
+    docs = spark.createDataFrame([(3, one, "a"), (5, one + " end", "b"), (5, two, "c"), (6, two, "d"), (7, two + " end", "e"), (8, None, "f"), (8, "", "g")],
+                                 "doc_id long, text string, _nameless string")
+    assert sorted(r._nameless for r in near_duplicates.drop_near_duplicates(docs).collect()) == list("abcdfg")
+
+
 def test_pairs_at_the_threshold_survive_comparison():
     for compared in (16, 32, 64, 128):
         assert 0 < near_duplicates.least_matches(compared) < 0.75 * compared
@@ -97,32 +105,37 @@ def _winnowed(spark, texts):
     return [(r.hashes, r.positions) for r in fingerprints.fingerprints(docs).orderBy("doc_id").collect()]
 
 
+def _chosen(text):
+    """(hash, place) of the runs that winnowing chooses, by the library's stated rule."""
+    pieces = ["", *[w[k:k + 5] for w in text.split() for k in range(0, len(w), 5)]]
+    hashed = [xxhash.xxh64_intdigest(p.encode(), 42) for p in pieces]
+    runs = []
+    for a, b in zip(hashed, hashed[1:]):
+        first = xxhash.xxh64_intdigest(a.to_bytes(8, "little"), 42)
+        runs.append(xxhash.xxh64_intdigest(b.to_bytes(8, "little"), first) >> 25)
+    out = []
+    for end in range(1, len(runs) + 8):
+        at = min(range(max(0, end - 8), min(end, len(runs))), key=lambda k: (runs[k], -k))
+        if at not in out:
+            out.append(at)
+    return [runs[k] for k in out], out
+
+
 def test_winnowing_rule(spark):
     rng = random.Random(1)
-    texts = [" ".join(rng.choice("abc") for _ in range(n)) for n in (1, 4, 5, 6, 20, 21, 150)] + ["x " * 60]
-    # all runs with their hashes, from texts that hold one run each
-    run_hash = {}
-    runs = sorted({" ".join(t.split()[i:i + 5]) for t in texts for i in range(max(1, len(t.split()) - 4))})
-    for run, (h, _) in zip(runs, _winnowed(spark, runs)):
-        run_hash[run] = h[0]
-    letters_hash = {}
-    for t, (hashes, places) in zip(texts, _winnowed(spark, [t.strip() for t in texts])):
-        words = t.split()
-        all_runs = [run_hash[" ".join(words[i:i + 5])] for i in range(max(1, len(words) - 4))]
-        want = []
-        for i in range(max(1, len(all_runs) - 15)):
-            window = all_runs[i:i + 16]
-            at = i + max(j for j, h in enumerate(window) if h == min(window))
-            if at not in want:
-                want.append(at)
-        # short texts also have every run of five characters, at the word that it starts in
-        t = t.strip()
-        letters = list(dict.fromkeys((t[i:i + 5], t[:i].count(" ")) for i in range(max(1, len(t) - 4)))) if len(t) <= 256 else []
-        assert places == want + [place for _, place in letters]
-        assert hashes[:len(want)] == [all_runs[i] for i in want]
-        for (run, _), h in zip(letters, hashes[len(want):], strict=True):
-            assert letters_hash.setdefault(run, h) == h
-    assert len(set(letters_hash.values())) == len(letters_hash)
+    texts = [" ".join(rng.choice(["a", "b", "longer", "exactly", "fives"]) for _ in range(n)) for n in (1, 2, 3, 7, 8, 9, 20, 150)] + ["x " * 59 + "x"]
+    assert _winnowed(spark, texts) == [_chosen(t) for t in texts]
+
+
+def test_likeness_has_no_step_at_any_length(spark):
+    # an invented text of 1 to 1000 characters and a copy with a word more
+    rng = random.Random(4)
+    text = " ".join("".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randint(2, 9))) for _ in range(200))
+    rows = spark.createDataFrame([(n, text[:n], text[:n] + " more") for n in range(1, 1001)], "n int, text string, longer string")
+    chosen = lambda c: fingerprints.hashes(fingerprints.winnowed(F.col(c)))
+    like = {r.n: r.like for r in rows.select("n", fingerprints.likeness(chosen("text"), chosen("longer")).alias("like")).collect()}
+    assert all(like[n] >= (0.3 if n < 60 else 0.5 if n < 250 else 0.75) for n in like)
+    assert max(abs(like[n] - like[n + 1]) for n in range(250, 1000)) < 0.25
 
 
 def test_shared_passages_share_a_hash(spark):
