@@ -299,7 +299,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(np.append(hashes, END).view(np.int64)), pa.array(np.append(n, len(texts)))], names=["word", "n"])
 
 
-_SCORED = ("doc_id {0}, n_tokens long, n_frequent long, base double, score double, "
+_SCORED = ("doc_id {0}, n_bytes long, n_tokens long, n_frequent long, base double, score double, "
            "words array<long>, counts array<long>, grams array<long>, times array<long>")
 
 
@@ -333,9 +333,9 @@ def _scores(model):
                 score = np.bincount(text, np.where(met, chances[spot], 0.0)[place], minlength=len(texts))
                 rare = np.flatnonzero(~met[place])
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(done, len(texts)), pa.array(np.diff(words.firsts) + 1), pa.array(n_known), pa.array(base), pa.array(score),
+                    batch.column(0).slice(done, len(texts)), pa.array([len(t) + 1 for t in texts], pa.int64()), pa.array(np.diff(words.firsts) + 1), pa.array(n_known), pa.array(base), pa.array(score),
                     *_by_text(owner[~known], words.hashes[~known], len(texts)), *_by_text(text[rare], grams[place[rare]], len(texts))],
-                    names=["doc_id", "n_tokens", "n_frequent", "base", "score", "words", "counts", "grams", "times"])
+                    names=["doc_id", "n_bytes", "n_tokens", "n_frequent", "base", "score", "words", "counts", "grams", "times"])
                 done += len(texts)
 
     return run
@@ -382,17 +382,18 @@ def scored(docs: DataFrame) -> DataFrame:
         F.sum("times").alias("known"), F.sum(F.col("times") * F.log10(F.col("n") + 1.0)).alias("more"))
     joined = each("grams", "times", "gram").join(rare, "gram").groupBy("row").agg(F.sum(F.col("times") * F.col("chance")).alias("rest"))
     frequent = F.col("n_frequent") - (0 if ends else 1)  # without training texts the end is unknown too
+    total = F.col("score") + F.coalesce("rest", F.lit(0.0))
     return rows.join(known, "row", "left").join(joined, "row", "left").select(
         "doc_id", held_out.alias("held_out"), "n_tokens", (frequent + F.coalesce("known", F.lit(0))).alias("n_known"),
         F.lit(n).cast("long").alias("train_tokens"),
         (F.col("base") + F.coalesce("more", F.lit(0.0)) - F.col("n_tokens") * F.log10(F.lit(float(n + distinct + 1)))).alias("base_score"),
-        (F.col("score") + F.coalesce("rest", F.lit(0.0))).alias("score"))
+        total.alias("score"), (-total / F.log10(F.lit(2.0)) / F.col("n_bytes")).alias("bits_per_byte"))
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document's text is under a model of the corpus, beside a unigram baseline.
 
     doc_id, held_out, n_tokens (words and the end), n_known (seen in training), train_tokens,
-    base_score and score (log10 probabilities).
+    base_score and score (log10 probabilities), bits_per_byte (of score, over the text's bytes and its end).
     """
     return scored(table(spark, tables_dir, "documents").select("doc_id", "text"))

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .shared import table
+from .shared import table, unused, written
 from .words import LETTERS_AND_DIGITS, buffers, mixed, words_of
 
 #: Bound of the training sample: labelled documents; their labels are broadcast.
@@ -213,26 +213,29 @@ def judged(docs: DataFrame, labels: DataFrame, site: str = "source", path: str =
     good = np.array(examples.column(0).to_pylist(), bool)
     weights = fitted(good, examples.column(1).to_pylist(), len(telling))
     model = spark.sparkContext.broadcast((telling, weights))
-    scored = docs.withColumn("_odds", F.lit(None).cast("double"))
-    scored = scored.mapInArrow(_scored(model), scored.schema)
+    odds, own, at, below = unused(docs, "_odds", "_evidence", "_site", "_path")
+    scored = docs.withColumn(odds, F.lit(None).cast("double"))
+    scored = written(scored.mapInArrow(_scored(model), scored.schema), "quality")  # the groups' rates and the result both read it
     rate = min(max(float(good.mean()), 1e-3), 1 - 1e-3) if len(good) else 0.5
     prior = float(np.log(rate / (1 - rate)))
-    evidence = F.col("_odds") - prior  # log-likelihood ratio, without the labels' own rate
+    evidence = F.col(odds) - prior  # log-likelihood ratio, without the labels' own rate
     logistic = lambda x: 1 / (1 + F.exp(-x))
-    named = scored.withColumns({"_evidence": evidence, "_site": F.coalesce(F.col(site).cast("string"), F.lit("")),
-                                "_path": F.coalesce(F.col(path).cast("string"), F.lit(""))})
-    rates = group_rates(named.select(F.col("_site").alias("site"), F.col("_path").alias("path"), logistic(F.col("_evidence") + prior).alias("p")))
-    rates = rates.select(F.col("site").alias("_site"), F.col("path").alias("_path"), "site_rate", "path_rate")
-    odds = lambda p: F.log(p / (1 - p))
-    bounded = F.least(F.greatest("path_rate", F.lit(1e-6)), F.lit(1 - 1e-6))
-    return named.join(rates, ["_site", "_path"], "left").select(*docs.columns, F.struct(
-        F.col("_evidence").alias("evidence"), "site_rate", "path_rate",
-        logistic(F.col("_evidence") + odds(bounded)).alias("good")).alias(result))
+    named = scored.withColumns({own: evidence, at: F.coalesce(F.col(site).cast("string"), F.lit("")),
+                                below: F.coalesce(F.col(path).cast("string"), F.lit(""))})
+    rates = group_rates(named.select(F.col(at).alias("site"), F.col(below).alias("path"), logistic(F.col(own) + prior).alias("p")))
+    group = F.struct("site_rate", "path_rate").alias(odds)
+    rates = rates.select(F.col("site").alias(at), F.col("path").alias(below), group)
+    log_odds = lambda p: F.log(p / (1 - p))
+    bounded = F.least(F.greatest(F.col(odds)["path_rate"], F.lit(1e-6)), F.lit(1 - 1e-6))
+    return named.drop(odds).join(rates, [at, below], "left").select(*docs.columns, F.struct(
+        F.col(own).alias("evidence"), F.col(odds)["site_rate"].alias("site_rate"), F.col(odds)["path_rate"].alias("path_rate"),
+        logistic(F.col(own) + log_odds(bounded)).alias("good")).alias(result))
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
     """The documents that are more likely good than not, with their columns unchanged."""
-    return judged(docs, labels, **options).where(F.col("_quality.good") >= LEAST_GOOD).drop("_quality")
+    result, = unused(docs, "_quality")
+    return judged(docs, labels, result=result, **options).where(F.col(result)["good"] >= LEAST_GOOD).drop(result)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ def test_scores_against_plain_counts(spark, data_root):
         assert (r.held_out, r.n_tokens, r.train_tokens) == (held_out[r.doc_id], len(words), n)
         assert r.n_known == sum(counts[w] > 0 for w in words)
         assert r.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (n + v + 1)) for w in words))
+        assert r.bits_per_byte == pytest.approx(-r.score / math.log10(2) / (len((texts[r.doc_id] or "").encode()) + 1))
     unseen = [r for r in rows if r.held_out]
     size = sum(len((texts[r.doc_id] or "").encode()) + 1 for r in unseen)
     assert -sum(r.score for r in unseen) / math.log10(2) / size < 2.5  # bits per byte; 8 without a model

@@ -38,3 +38,14 @@ def test_odd_rows(spark):
         assert out.count() == 4 and out.where(F.col("_quality.good").isNull()).count() == 0
         assert quality.good_documents(docs, known).columns == docs.columns
         assert quality.good_documents(docs.limit(0), known).count() == 0
+
+
+def test_columns_of_the_caller_stay(spark, data_root):
+    d = f"{data_root}/sf0.001"
+    docs, labels = (spark.read.parquet(f"{d}/{name}.parquet") for name in ("documents", "labels"))
+    plain = {r.doc_id for r in quality.good_documents(docs, labels).collect()}
+    more = {name: F.concat(F.lit(name), F.col("doc_id")) for name in ("_site", "_path", "_odds", "_evidence", "_quality", "site_rate", "n")}
+    left = quality.good_documents(docs.withColumns(more), labels)
+    rows = left.collect()
+    assert left.columns == [*docs.columns, *more] and {r.doc_id for r in rows} == plain and plain
+    assert all(r[name] == f"{name}{r.doc_id}" for r in rows for name in more)
