@@ -4,7 +4,7 @@ File layout, all integers little-endian:
 
     magic "IDPLANES"
     chunks: the planes of each block, one after the other, each compressed with zstandard
-    index (zstandard): doc_ids int64[docs], lengths int64[docs], chunk ends int64[blocks * planes]
+    index (zstandard): doc_ids int64[docs], nameless int64[docs], lengths int64[docs], chunk ends int64[blocks * planes]
     footer: docs, ids, blocks, ids in a block, planes, first byte of the index (6 int64), magic
 
 A block holds a fixed number of unsigned 32-bit ids (the last may hold fewer).  It is
@@ -16,8 +16,9 @@ Documents are written in ascending doc_id order over all files.  A task writes i
 range of documents as one file under a name of its own and returns it; only files
 of tasks that ended well are in the returned list, so a repeated task does no harm.
 Files are opened through ``pyarrow.fs`` by URI, so the folder can lie in any store
-that it knows.  A missing text has only the end id.  Documents without doc_id are
-not allowed.  Rows with equal doc_id all stay, in any order.  An empty table gives no file.
+that it knows.  A missing text has only the end id.  Documents without doc_id are marked
+as nameless and come first.  Rows with equal doc_id all stay, in any order.  An empty table
+gives no file.
 """
 
 from __future__ import annotations
@@ -79,7 +80,7 @@ class Writer:
         self.waiting, self.waiting_bytes, self.at = [], 0, len(MAGIC)
         self.file.write(MAGIC)
 
-    def add(self, doc_id: int, ids: bytes) -> None:
+    def add(self, doc_id: int | None, ids: bytes) -> None:
         self.docs.append(doc_id)
         self.lengths.append(len(ids) // 4)
         self.waiting.append(ids)
@@ -102,7 +103,8 @@ class Writer:
     def close(self) -> tuple[int, int]:
         """Write the index; returns the number of documents and of ids."""
         self._blocks(last=True)
-        index = b"".join(np.array(x, "<i8").tobytes() for x in (self.docs, self.lengths, self.ends))
+        index = b"".join(np.array(x, "<i8").tobytes() for x in (
+            [d or 0 for d in self.docs], [d is None for d in self.docs], self.lengths, self.ends))
         self.file.write(self.compress(index))
         n = sum(self.lengths)
         self.file.write(FOOTER.pack(len(self.docs), n, len(self.ends) // self.planes, self.block_ids, self.planes, self.at, MAGIC))
@@ -125,8 +127,9 @@ class Reader:
             raise ValueError(f"{path} is no token-id file or is cut short")
         self.file.seek(index_at)
         index = np.frombuffer(self.decompress(self.file.read(size - FOOTER.size - index_at),
-                                              max_output_size=8 * (2 * docs + blocks * self.planes) or 1), "<i8")
-        self.docs, self.lengths, ends = np.split(index, [docs, 2 * docs])
+                                              max_output_size=8 * (3 * docs + blocks * self.planes) or 1), "<i8")
+        ids, nameless, self.lengths, ends = np.split(index, [docs, 2 * docs, 3 * docs])
+        self.docs = [None if no else doc for doc, no in zip(ids.tolist(), nameless)]
         self.borders = np.concatenate([[len(MAGIC)], ends])
 
     def block(self, k: int) -> np.ndarray:
@@ -145,10 +148,10 @@ class Reader:
         blocks = [self.block(k) for k in range(first, (start + count - 1) // self.block_ids + 1)]
         return np.concatenate(blocks)[start - first * self.block_ids:][:count]
 
-    def documents(self) -> Iterator[tuple[int, int, bytes]]:
+    def documents(self) -> Iterator[tuple[int | None, int, bytes]]:
         """(doc_id, start, ids) of each document, block by block."""
         block, rest, start = 0, b"", 0
-        for doc, n in zip(self.docs.tolist(), self.lengths.tolist()):
+        for doc, n in zip(self.docs, self.lengths.tolist()):
             parts, have = [rest], len(rest)
             while have < 4 * n:
                 parts.append(self.block(block).astype("<u4").tobytes())
@@ -187,7 +190,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
     where, name = _opened(folder)
     where.create_dir(name, recursive=True)
     files = files or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = docs.select("doc_id", text).repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id")
+    # the row's own number splits documents that share a doc_id or have none
+    numbered = docs.select("doc_id", text, F.monotonically_increasing_id().alias("number"))
+    ordered = numbered.repartitionByRange(files, "doc_id", "number").sortWithinPartitions("doc_id")
     return written(ordered.mapInArrow(_write(folder, tokenizer, end_id, planes), SHARDS), "token-files")
 
 

@@ -3,7 +3,8 @@
 A byte-level BPE never joins a token across the border between a character and a
 single white space after it.  Texts are therefore cut there and each distinct
 piece is encoded once and remembered.  Texts with runs of white space, where that
-rule doesn't hold, and texts for other kinds of tokenizers are encoded whole.
+rule doesn't hold, texts that spell out a special token, and texts for other kinds of
+tokenizers are encoded whole.
 Either way the ids are those of encoding the whole text.
 """
 
@@ -14,7 +15,7 @@ import re
 from array import array
 
 #: Pieces that one Python worker remembers at least, of those met last (about 200 bytes each).
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 
 # \x1c-\x1f and \x85 are white space to only one of Python and the tokenizer
 _RUNS = re.compile(r"\s\s|\A\s|\s\Z|[\0\x1c-\x1f\x85]")
@@ -47,15 +48,20 @@ class _Pieces(dict):
 
 
 class Encoder:
-    """Encodes texts to little-endian unsigned 32-bit ids."""
+    """Encodes texts to little-endian unsigned 32-bit ids.
 
-    def __init__(self, path: str):
+    A special token that a text spells out gets its own id, as the library does by
+    default, or with ``special_as_text`` the ids of its letters.
+    """
+
+    def __init__(self, path: str, special_as_text: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = special_as_text
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         kind = self.tokenizer.pre_tokenizer
         self.byte_level = isinstance(kind, ByteLevel) and kind.use_regex and not kind.add_prefix_space \
             and self.tokenizer.normalizer is None
@@ -86,7 +92,7 @@ class Encoder:
         """The ids of each text; a missing text has none."""
         find = self.pieces.__getitem__
         return [b"" if not text
-                else self._whole(text) if not self.byte_level or not _plain(text)
+                else self._whole(text) if not self.byte_level or not _plain(text) or any(t in text for t in self.special)
                 else b"".join(map(find, text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")))
                 for text in texts]
 

@@ -18,7 +18,6 @@ from apportion.llm.tokens import Encoder, default_tokenizer
 @pytest.fixture(scope="module")
 def reference():
     t = Tokenizer.from_file(default_tokenizer())
-    t.encode_special_tokens = True
     return lambda text: t.encode(text or "", add_special_tokens=False).ids
 
 
@@ -29,9 +28,13 @@ def _odd_texts(n, seed=1):
 
 
 def test_pieces_give_the_ids_of_whole_texts(reference):
-    texts = _odd_texts(3000) + ["", "Plain words, and more.\nNext line", "<|endoftext|>", "it's he'll", "a  b", " a", "a "]
+    texts = _odd_texts(3000) + ["", "Plain words, and more.\nNext line", "<|endoftext|>", "end<|endoftext|>next", "one <|endoftext|> two", "it's he'll", "a  b", " a", "a "]
     assert [np.frombuffer(x, "<u4").tolist() for x in Encoder(default_tokenizer()).encode(texts)] == [reference(t) for t in texts]
     assert Encoder(default_tokenizer()).encode([None]) == [b""]
+    as_text = Tokenizer.from_file(default_tokenizer())
+    as_text.encode_special_tokens = True
+    got = Encoder(default_tokenizer(), special_as_text=True).encode(["end<|endoftext|>next"])[0]
+    assert np.frombuffer(got, "<u4").tolist() == as_text.encode("end<|endoftext|>next", add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("limits", [Limits(), Limits(tokens=64, documents=3), Limits(tokens=64, attention=2500, rule="dot", weights=(1, 1, 1)),
@@ -108,9 +111,13 @@ def test_file_gives_any_range(tmp_path, planes):
 
 def test_token_files_keep_order_and_ids(spark, reference, tmp_path):
     texts = [None, "", *_odd_texts(80), *["same"] * 20]
-    docs = spark.createDataFrame([(7 * i, t, "x") for i, t in enumerate(texts)], "doc_id long, text string, start string").repartition(5)
+    nameless = 30  # made up: rows without doc_id, which come first
+    docs = spark.createDataFrame([(None if i < nameless else 7 * i, texts[0] if i < nameless else t, "x") for i, t in enumerate(texts)],
+                                 "doc_id long, text string, start string").repartition(5)
+    texts[:nameless] = [texts[0]] * nameless
     shards = token_files.write_token_files(docs, str(tmp_path / "ids"), default_tokenizer(), files=4)
-    rows = sorted(token_files.read_token_files(shards).collect())
+    rows = sorted(token_files.read_token_files(shards).collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in rows] == [None] * nameless + [7 * i for i in range(nameless, len(texts))]
     start = 0
     for r, t in zip(rows, texts, strict=True):
         ids = np.array([*reference(t), token_files.END_ID], "<u4")
