@@ -4,6 +4,11 @@
 the documents that it keeps, with unchanged columns; the last one returns the place of
 every token piece.  ``run`` writes what each stage returns to the shared folder and
 gives it to the next one.
+
+A missing text counts as an empty one, and the quality stage judges it like any other.  A
+document without doc_id is never a duplicate.  Of equal rows one stays; of near duplicates the one with the
+smallest doc_id does.  Rows that share a doc_id but not a text all stay.  Further columns
+keep their names and values, and an empty table gives no pieces.
 """
 
 from __future__ import annotations
@@ -12,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apportion.llm import decontaminate, lines, near_duplicates, packing, quality
-from apportion.llm.shared import table, written
+from apportion.llm.shared import table, unused, written
 from apportion.llm.tokens import default_tokenizer
 
 
@@ -23,7 +28,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Remove long lines that five or more documents share; a document left without any text goes."""
-    out = lines.drop_repeated_lines(docs).where("_lines.n_dropped = 0 or trim(text) != ''").drop("_lines")
+    counts, = unused(docs, "_lines")
+    out = lines.drop_repeated_lines(docs, counts=counts)
+    out = out.where((F.col(counts)["n_dropped"] == 0) | (F.trim("text") != "")).drop(counts)
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
