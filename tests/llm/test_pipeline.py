@@ -39,3 +39,22 @@ def test_stages(spark, folder):
     assert 10 ** 6 + 1 not in left["decontamination"]
     assert left["packing"] == left["decontamination"]
     assert len(left["packing"]) > 500
+
+
+def test_whole_run_with_odd_rows(spark, folder, tmp_path):
+    """Documents with missing values, copies under one id, and columns named like the stages' own; the texts are made up."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    good = spark.read.parquet(f"{folder}/labels.parquet").where("quality = 1 and toxic = 0").select("doc_id")
+    a, b, c = docs.where("lang = 'en' and n_chars > 1500").join(good, "doc_id").orderBy("doc_id").select(docs.columns).limit(3).collect()
+    rows = [(-1, a), (-1, a), (-2, b), (-2, c), (None, b)]
+    odd = spark.createDataFrame([tuple(i if k == "doc_id" else r[k] for k in docs.columns) for i, r in rows], docs.schema)
+    missing = odd.where("doc_id = -2").limit(1).withColumns({"doc_id": F.lit(-3).cast(docs.schema["doc_id"].dataType)} | {
+        k: F.lit(None).cast(t) for k, t in docs.dtypes if k != "doc_id"})
+    odd = odd.unionByName(missing)
+    clash = {name: F.lit(name) for name in ("_lines", "_site", "_odds", "_quality", "n")}
+    docs.unionByName(odd).withColumns(clash).write.parquet(f"{tmp_path}/documents.parquet")
+    for name in ("labels", "benchmark"):
+        spark.read.parquet(f"{folder}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).where("piece = 0").groupBy("doc_id").count().collect()
+    found = {r.doc_id: r["count"] for r in pieces}
+    assert (found.get(-1), found.get(-2), found.get(a.doc_id)) == (1, 2, None) and found.get(None) and len(found) > 500
