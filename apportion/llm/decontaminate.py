@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .shared import table, written
-from .words import LETTERS_AND_DIGITS, buffers, chained, words_of
+from .words import BUFFER_BYTES, LETTERS_AND_DIGITS, buffers, chained, words_of
 
 WINDOW = 10
 BLOCK_BYTES = 32 << 20
@@ -40,38 +40,66 @@ FOUND = T.StructType([
 
 
 class Windows:
-    """The windows of some items: for each length in words, hashes and the items behind them."""
+    """The windows of some items: for each length in words the sorted hashes, the items behind them, and their places in the text.
+
+    That takes about 20 bytes for each word of the items, beside their text.
+    """
 
     def __init__(self, items: list[tuple[str | None, str | None]], window: int):
         self.names = sorted({name or "" for name, _ in items})
         number = {name: i for i, name in enumerate(self.names)}
-        found: dict[int, dict[int, dict[bytes, set[int]]]] = {}
-        for name, text in items:
-            words = words_of([(text or "").encode()], LETTERS_AND_DIGITS)
-            n = min(window, len(words.hashes))
-            if not n:
-                continue
-            for i, h in enumerate(chained(words.hashes, n).tolist()):
-                phrase = b" ".join(words.buffer[words.starts[i]:words.ends[i + n - 1]].split())
-                found.setdefault(n, {}).setdefault(h, {}).setdefault(phrase, set()).add(number[name or ""])
-        self.phrases = found
-        self.hashes = {n: np.array(sorted(x), np.uint64) for n, x in found.items()}
+        found: dict[int, list[tuple[np.ndarray, ...]]] = {}
+        texts, size = [], 0
+        for part in _portions(items):
+            words = words_of([(text or "").encode() for _, text in part], LETTERS_AND_DIGITS)
+            item = np.array([number[name or ""] for name, _ in part], np.int32)
+            text, lengths = words.text_of(), np.minimum(np.diff(words.firsts), window)
+            for n in np.unique(lengths[lengths > 0]).tolist():
+                runs = chained(words.hashes, n)
+                first = np.flatnonzero((text[:len(runs)] == text[n - 1:]) & (lengths[text[:len(runs)]] == n))
+                found.setdefault(n, []).append((runs[first], item[text[first]], words.starts[first] + size, words.ends[first + n - 1] + size))
+            texts.append(words.buffer)
+            size += len(words.buffer)
+        self.text = b"".join(texts)
+        self.windows = {n: self._sorted(*(np.concatenate(x) for x in zip(*parts))) for n, parts in found.items()}
+
+    @staticmethod
+    def _sorted(hashes: np.ndarray, items: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+        """In order of hashes; a window that an item repeats is kept once."""
+        order = np.lexsort((items, hashes))
+        hashes, items = hashes[order], items[order]
+        new = np.concatenate([[True], (hashes[1:] != hashes[:-1]) | (items[1:] != items[:-1])])
+        return hashes[new], items[new], starts[order][new].astype(np.uint32), ends[order][new].astype(np.uint32)
 
     def hits(self, words) -> Iterator[tuple[int, int, set[int]]]:
         """(first word, number of words, items) of every window that occurs within one text."""
         text = words.text_of()
-        for n, hashes in self.hashes.items():
+        for n, (hashes, items, starts, ends) in self.windows.items():
             runs = chained(words.hashes, n)
             # 16 low bits rule out most windows before the search in the sorted hashes
             known = np.zeros(1 << 16, bool)
             known[(hashes & np.uint64(0xFFFF)).astype(np.int64)] = True
             maybe = np.flatnonzero(known[(runs & np.uint64(0xFFFF)).astype(np.int64)])
-            at = np.minimum(np.searchsorted(hashes, runs[maybe]), len(hashes) - 1)
-            maybe = maybe[hashes[at] == runs[maybe]]
-            for i in maybe[text[maybe] == text[maybe + n - 1]].tolist():
-                phrase = b" ".join(words.buffer[words.starts[i]:words.ends[i + n - 1]].split())
-                if items := self.phrases[n][int(runs[i])].get(phrase):
-                    yield i, n, items
+            maybe = maybe[text[maybe] == text[maybe + n - 1]]
+            low, high = (np.searchsorted(hashes, runs[maybe], side) for side in ("left", "right"))
+            met = np.flatnonzero(low < high)
+            for i, a, b in zip(maybe[met].tolist(), low[met].tolist(), high[met].tolist()):
+                phrase = words.buffer[words.starts[i]:words.ends[i + n - 1]].split()
+                if same := {int(items[k]) for k in range(a, b) if self.text[starts[k]:ends[k]].split() == phrase}:
+                    yield i, n, same
+
+
+def _portions(items: list[tuple[str | None, str | None]]) -> Iterator[list[tuple[str | None, str | None]]]:
+    """The items in lists of about BUFFER_BYTES of text, as splitting into words takes many times that."""
+    part, size = [], 0
+    for item in items:
+        part.append(item)
+        size += len(item[1] or "")
+        if size >= BUFFER_BYTES:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
 
 
 def _scan(windows, column: str):

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .bloom import PARTS, Bits, Repeats, bits_for, merged
-from .shared import table, written
+from .shared import joined_by_count, table, written
 
 MIN_CHARS = 40
 MIN_DOCS = 5
@@ -119,9 +119,9 @@ def drop_repeated_lines(docs: DataFrame, text: str = "text", min_chars: int = MI
     id_type = docs.schema["doc_id"].dataType.simpleString()
     suspects = written(known.select("doc_id", text)
                        .mapInArrow(_suspects(again, min_chars), f"doc_id {id_type}, key binary"), "line-suspects")
-    keepers = (suspects.groupBy("key").agg(F.count("*").alias("n"), F.max("doc_id").alias("keeper"))
-               .where(F.col("n") >= min_docs).select("key", "keeper"))
-    dropped = (suspects.join(keepers, "key").where(F.col("doc_id") != F.col("keeper"))
+    keepers = written(suspects.groupBy("key").agg(F.count("*").alias("n"), F.max("doc_id").alias("keeper"))
+                      .where(F.col("n") >= min_docs), "line-keepers")
+    dropped = (joined_by_count(suspects, keepers, "key", "n").where(F.col("doc_id") != F.col("keeper"))
                .groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("key").alias(counts)))
     marked = docs.join(dropped, docs["doc_id"] == dropped["_id"], "left").select(*[docs[c] for c in docs.columns], counts)
     schema = docs.select("*", F.struct(F.lit(0).cast("long").alias("n_lines"),

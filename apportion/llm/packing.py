@@ -10,6 +10,10 @@ runs: "pieces number a to b of length L go to sequences s to s + b - a at this
 offset".  Spark counts the pieces, numbers those of each length across tasks, and
 looks every piece up in the plan; no group of equal lengths meets in one task.
 
+By default what is left of all three takes part in the choice.  The limits on documents
+and attention are as high as a full sequence can need, so they cost no sequences; lower
+ones do where texts are short.
+
 A missing text has only the end token.  Documents longer than a sequence are cut
 into full pieces; what is left over comes first.  Nothing is dropped.  Repeated
 rows are packed one by one.  An empty table gives an empty result.
@@ -39,10 +43,10 @@ class Limits:
     """Capacities of a sequence; a missing one doesn't bind.  Weights order the open sequences."""
 
     tokens: int = CAPACITY
-    documents: int | None = None
-    attention: int | None = None
+    documents: int | None = CAPACITY
+    attention: int | None = CAPACITY ** 2
     rule: str = "norm"  # smallest weighted norm of what stays free, or "dot": largest weighted product with it
-    weights: tuple[float, float, float] = (1.0, 0.0, 0.0)
+    weights: tuple[float, float, float] = (1.0, 0.01, 0.01)
 
 
 def plan(histogram: dict[int, int], limits: Limits = Limits()) -> np.ndarray:

@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .bloom import PARTS, Repeats, bits_for, merged, pairs
-from .shared import table, written
+from .shared import joined_by_count, table, written
 from .words import BASE, INVERSE, mixed, powers
 
 #: Half the length in bytes of a string that must not repeat.
@@ -199,7 +199,7 @@ def repeated_positions(docs: DataFrame, text: str = "text") -> DataFrame:
                                    "row long, sample long, rank long, first long, last long"), "runs")
     ranks = written(runs.groupBy("rank").agg(F.min("sample").alias("sample"), F.count("*").alias("n"),
                                              F.min(F.struct("row", "first", "last")).alias("run")), "ranks")
-    decided = runs.join(ranks.where("n > 1").select("rank"), "rank").select("row", "first", "last")
+    decided = joined_by_count(runs.select("row", "rank", "first", "last"), ranks.where("n > 1").select("rank", "n"), "rank", "n").select("row", "first", "last")
     unclear = ranks.groupBy("sample").agg(F.count("*").alias("ranks"), F.min("n").alias("least")).where("ranks > 1 and least = 1")
     listed = (ranks.join(unclear.select("sample"), "sample").groupBy(F.col("run.row").alias("row"))
               .agg(F.collect_list(F.struct("run.first", "run.last", (F.col("n") == 1).alias("single"))).alias("runs")))

@@ -105,9 +105,9 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, url: str = "ur
     assembled = VectorAssembler(inputCols=list(FEATURES), outputCol="_features").transform(urls)
     share = min(1.0, max_examples / sum(labels.values()))
     examples = (assembled.where(F.col("_verdict").isNotNull())
-                .where(F.pmod(F.xxhash64("_url"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
+                .where(F.pmod(F.xxhash64(key, "_url"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
                 .select("_features", (F.col("_verdict") == "block").cast("double").alias("_label"))
-                .coalesce(4).persist())
+                .repartition(4).persist())
     trees = GBTClassifier(featuresCol="_features", labelCol="_label", maxIter=15, maxDepth=4, maxBins=32, seed=1,
                           predictionCol="_prediction").fit(examples)
     examples.unpersist()

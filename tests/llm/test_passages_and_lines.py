@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import pickle
 import random
 import re
 from collections import Counter, defaultdict
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from apportion.llm import decontaminate, lines
 from apportion.llm.decontaminate import clean_documents, contamination, cut_passages
+from apportion.llm.shared import joined_by_count
 
 ASCII_UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -55,6 +57,14 @@ def test_contamination_equals_plain_search(spark, block_bytes):
         assert r.n_words == "x"
 
 
+def test_item_windows_stay_small():
+    # invented: random words, so that every window is a new one
+    rng = random.Random(6)
+    items = [(f"item {i}", " ".join(f"w{rng.randrange(10**5)}" for _ in range(500))) for i in range(400)]
+    size = sum(len(t) for _, t in items)
+    assert len(pickle.dumps(decontaminate.Windows(items, 10))) < 6 * size
+
+
 def test_clean_documents_and_cut_passages(spark):
     passage = "one two three four five six seven eight nine ten eleven"
     docs = _documents(spark, [f"Before, {passage.upper()}! After.", "clean  text", None, passage])
@@ -103,6 +113,14 @@ def test_full_filter_changes_no_result(spark, monkeypatch):
     assert {r.doc_id: r.text for r in lines.drop_repeated_lines(docs, min_chars=5).collect()} == want
 
 
+def test_common_keys_join_like_others(spark):
+    rows = spark.createDataFrame([("common", i) for i in range(50)] + [(f"k{i % 5}", i) for i in range(20)] + [("alone", 1)], "key string, x int")
+    keys = rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    want = sorted(map(tuple, rows.join(keys, "key").collect()))
+    for most in (0, 2, 1000):
+        assert sorted(map(tuple, joined_by_count(rows, keys, "key", "n", most).collect())) == want
+
+
 def test_documents_without_id_keep_their_lines(spark):
     docs = spark.createDataFrame([(None, "a repeated line")] * 6 + [(i, "a repeated line") for i in range(5)], "doc_id long, text string")
     got = lines.drop_repeated_lines(docs, min_chars=5)

@@ -37,7 +37,7 @@ def test_pieces_give_the_ids_of_whole_texts(reference):
     assert np.frombuffer(got, "<u4").tolist() == as_text.encode("end<|endoftext|>next", add_special_tokens=False).ids
 
 
-@pytest.mark.parametrize("limits", [Limits(), Limits(tokens=64, documents=3), Limits(tokens=64, attention=2500, rule="dot", weights=(1, 1, 1)),
+@pytest.mark.parametrize("limits", [Limits(), Limits(documents=None, attention=None), Limits(tokens=64, documents=3), Limits(tokens=64, attention=2500, rule="dot", weights=(1, 1, 1)),
                                     Limits(tokens=64, documents=5, attention=4000, weights=(1, .5, .5))])
 def test_plan_keeps_every_capacity(limits):
     rng = random.Random(2)
@@ -61,6 +61,14 @@ def test_plan_keeps_every_capacity(limits):
         assert len(bins) <= 1.01 * sum(a * b for a, b in histogram.items()) / limits.tokens + 1
 
 
+def test_three_capacities_need_no_more_sequences():
+    rng = random.Random(4)
+    histogram = Counter(min(1024, int(rng.lognormvariate(5, 1.2)) + 1) for _ in range(20_000))
+    three, tokens = (int((runs[:, 3] + runs[:, 2]).max()) for runs in (
+        plan(histogram), plan(histogram, Limits(documents=None, attention=None, weights=(1, 0, 0)))))
+    assert three <= 1.001 * tokens + 1
+
+
 def test_packing_places_every_id_once(spark, reference):
     texts = [None, "", *_odd_texts(50), *["same text"] * 30, "long " * 100]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, piece int").repartition(4)
