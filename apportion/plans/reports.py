@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apportion.config import ESTIMATE_YEARS, settings_for
@@ -184,17 +184,18 @@ def block_class_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.selectExpr(stack)
 
 
-def repeated_rows(df: DataFrame) -> DataFrame:
-    """Rows minus distinct rows, as one aggregation over groups of equal rows."""
-    return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("c"))
-            .agg(F.sum(F.col("c") - 1).alias("repeats")))
+def rows_by_parcel(df: DataFrame, flag: Column) -> DataFrame:
+    """Per parcel_id: rows (n), rows minus distinct rows (repeats), and rows with the flag."""
+    return (df.withColumn("_flag", flag.cast("long")).groupBy(*df.columns, "_flag").agg(F.count(F.lit(1)).alias("_n"))
+            .groupBy("parcel_id").agg(F.sum("_n").alias("n"), F.sum(F.col("_n") - 1).alias("repeats"),
+                                      F.sum(F.col("_n") * F.col("_flag")).alias("flagged")))
 
 
 def validate_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of input defects that change or hide results, one row per table and check.
 
-    Each table is scanned by one aggregation; repeated rows are counted as rows
-    minus distinct rows.  The ten counts are unioned into one small result.
+    Parcels and buildings are each read once: equal rows are counted, then summed by
+    parcel id, and the two summaries are joined.  Repeated rows are rows minus distinct rows.
     """
     s = settings_for(6, YEAR)
     est = read_table(spark, tables_dir, ESTIMATES)
@@ -214,18 +215,20 @@ def validate_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum(hhp_no_units.cast("long")).alias("hhp_without_units"),
     )
 
+    # one row per parcel id, so that both large tables are read once and meet once
     block_ids = est.select(F.col("GEOID10").alias("_block")).distinct()
-    unmatched_block = (parcels.join(block_ids, parcels["GEOID10"] == block_ids["_block"], "left_anti")
-                       .agg(F.count(F.lit(1)).alias("unmatched_block")))
-    parcel_repeats = repeated_rows(parcels)
-    repeated_id = (parcels.groupBy("parcel_id").agg(F.count(F.lit(1)).alias("c")).where("c > 1")
-                   .agg(F.count(F.lit(1)).alias("repeated_id")))
-
-    null_units = buildings.agg(F.sum(F.col("residential_units").isNull().cast("long")).alias("null_units"))
-    parcel_ids = parcels.select(F.col("parcel_id").alias("_pid")).distinct()
-    unmatched_parcel = (buildings.join(parcel_ids, buildings["parcel_id"] == parcel_ids["_pid"], "left_anti")
-                        .agg(F.count(F.lit(1)).alias("unmatched_parcel")))
-    bldg_repeats = repeated_rows(buildings)
+    placed = parcels.join(block_ids, parcels["GEOID10"] == block_ids["_block"], "left")
+    by_parcel = rows_by_parcel(placed, F.col("_block").isNull())
+    by_building = rows_by_parcel(buildings, F.col("residential_units").isNull())
+    p, b = by_parcel.alias("p"), by_building.alias("b")
+    inventory = p.join(b, F.col("p.parcel_id") == F.col("b.parcel_id"), "full").agg(
+        F.sum("p.flagged").alias("unmatched_block"),
+        F.sum("p.repeats").alias("parcel_repeats"),
+        F.sum((F.col("p.n") > 1).cast("long")).alias("repeated_id"),
+        F.sum("b.flagged").alias("null_units"),
+        F.sum(F.when(F.col("p.n").isNull(), F.col("b.n"))).alias("unmatched_parcel"),
+        F.sum("b.repeats").alias("building_repeats"),
+    )
 
     repeated_block = (lookup.groupBy("GEOID10").agg(F.count(F.lit(1)).alias("c")).where("c > 1")
                       .agg(F.count(F.lit(1)).alias("repeated_block")))
@@ -234,21 +237,24 @@ def validate_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
                 .where(F.coalesce(F.col("c"), F.lit(0)) != 1)
                 .agg(F.count(F.lit(1)).alias("bad_pick_count")))
 
-    def row(df, table, check, expr):
-        return df.select(F.lit(table).alias("table"), F.lit(check).alias("check"),
-                         F.coalesce(expr, F.lit(0)).cast("bigint").alias("failing"))
+    def rows(counts, checks):
+        """One row per check from a single row of counts."""
+        return counts.select(F.explode(F.array(*[
+            F.struct(F.lit(table).alias("table"), F.lit(check).alias("check"), F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias("failing"))
+            for c, (table, check) in checks.items()])).alias("x")).select("x.*")
 
     parts = [
-        row(est_counts, ESTIMATES, "null_measure", F.col("null_measure")),
-        row(est_counts, ESTIMATES, "hhp_without_units", F.col("hhp_without_units")),
-        row(unmatched_block, PARCELS, "unmatched_block", F.col("unmatched_block")),
-        row(parcel_repeats, PARCELS, "repeated_row", F.col("repeats")),
-        row(repeated_id, PARCELS, "repeated_id", F.col("repeated_id")),
-        row(null_units, BUILDINGS, "null_units", F.col("null_units")),
-        row(unmatched_parcel, BUILDINGS, "unmatched_parcel", F.col("unmatched_parcel")),
-        row(bldg_repeats, BUILDINGS, "repeated_row", F.col("repeats")),
-        row(repeated_block, CENTROID_ZONES, "repeated_block", F.col("repeated_block")),
-        row(bad_pick, GQ_PICKS, "bad_pick_count", F.col("bad_pick_count")),
+        rows(est_counts, {"null_measure": (ESTIMATES, "null_measure"), "hhp_without_units": (ESTIMATES, "hhp_without_units")}),
+        rows(inventory, {
+            "unmatched_block": (PARCELS, "unmatched_block"),
+            "parcel_repeats": (PARCELS, "repeated_row"),
+            "repeated_id": (PARCELS, "repeated_id"),
+            "null_units": (BUILDINGS, "null_units"),
+            "unmatched_parcel": (BUILDINGS, "unmatched_parcel"),
+            "building_repeats": (BUILDINGS, "repeated_row"),
+        }),
+        rows(repeated_block, {"repeated_block": (CENTROID_ZONES, "repeated_block")}),
+        rows(bad_pick, {"bad_pick_count": (GQ_PICKS, "bad_pick_count")}),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -4,7 +4,7 @@ Intermediate results and outputs of the query jobs go below the folder named by
 ``spark.checkpoint.dir``, which every executor can reach.  ``spark.apportion.output.dir``
 overrides the output location.  When neither is set (a local test session), a
 fresh folder under the system temporary directory is created and registered as
-the checkpoint folder; on a cluster the setting is always taken from the session.
+the checkpoint folder; on a cluster a missing setting is an error.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError(f"{CHECKPOINT_CONF} must name a folder that all executors can reach")
         configured = tempfile.mkdtemp(prefix="apportion-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
