@@ -91,6 +91,8 @@ def read_records(path: str, header: Header, start: int, count: int, names: list[
     for fd in map(by_name.__getitem__, names):
         raw = np.ascontiguousarray(records[:, fd.offset: fd.offset + fd.length])
         cells = pa.array(raw.view(f"S{fd.length}").ravel(), type=pa.binary())
+        if isinstance(cells, pa.ChunkedArray):  # Arrow splits columns of more than 16 MB, which a batch can't hold
+            cells = cells.combine_chunks()
         text = pc.cast(cells, pa.string())
         # text is padded on the right, numbers on the left
         text = pc.utf8_rtrim(text, " \x00") if fd.kind == "C" else pc.utf8_trim(text, " \x00")

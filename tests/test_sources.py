@@ -63,6 +63,18 @@ def test_dbf_reader(spark):
     ], key=repr)
 
 
+def test_dbf_reader_takes_long_columns(spark, tmp_path):
+    """A column of 17 MB of text in one partition."""
+    n, path = 70_000, tmp_path / "long.dbf"
+    fields = [("id", "N", 5, 0), ("note", "C", 250, 0)]
+    write_dbf(path, fields, [(False, ["7", "x" * 250])])
+    one = path.read_bytes()
+    at = 32 + 32 * len(fields) + 1
+    path.write_bytes(one[:4] + struct.pack("<I", n) + one[8:at] + one[at:-1] * n + b"\x1a")
+    got = read_dbf(spark, str(path)).groupBy("id", "note").count().collect()
+    assert [tuple(r) for r in got] == [(7, "x" * 250, n)]
+
+
 def test_estimates_csv_keeps_ids_and_nulls_junk(spark):
     folder = Path(tempfile.mkdtemp(prefix="csv-"))
     (folder / "est.csv").write_text(
