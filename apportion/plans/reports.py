@@ -26,6 +26,7 @@ from apportion.sources.tables import (
     PARCELS,
     load_inputs,
     read_table,
+    task_count,
 )
 
 YEAR = 2010
@@ -184,18 +185,17 @@ def block_class_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.selectExpr(stack)
 
 
-def rows_by_parcel(df: DataFrame, flag: Column) -> DataFrame:
-    """Per parcel_id: rows (n), rows minus distinct rows (repeats), and rows with the flag."""
-    return (df.withColumn("_flag", flag.cast("long")).groupBy(*df.columns, "_flag").agg(F.count(F.lit(1)).alias("_n"))
-            .groupBy("parcel_id").agg(F.sum("_n").alias("n"), F.sum(F.col("_n") - 1).alias("repeats"),
-                                      F.sum(F.col("_n") * F.col("_flag")).alias("flagged")))
+def equal_rows(df: DataFrame, tasks: int, *by: str) -> DataFrame:
+    """Distinct rows and how often each occurs (``_n``), dealt out by the columns ``by``."""
+    return df.repartition(tasks, *by).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
 
 
 def validate_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of input defects that change or hide results, one row per table and check.
 
-    Parcels and buildings are each read once: equal rows are counted, then summed by
-    parcel id, and the two summaries are joined.  Repeated rows are rows minus distinct rows.
+    Parcels and buildings are each read once: equal rows are counted, then both tables'
+    counts are summed by parcel id.  Repeated rows are rows minus distinct rows.  Every task
+    gets a bounded number of rows, however large the tables are.
     """
     s = settings_for(6, YEAR)
     est = read_table(spark, tables_dir, ESTIMATES)
@@ -215,19 +215,27 @@ def validate_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum(hhp_no_units.cast("long")).alias("hhp_without_units"),
     )
 
-    # one row per parcel id, so that both large tables are read once and meet once
-    block_ids = est.select(F.col("GEOID10").alias("_block")).distinct()
-    placed = parcels.join(block_ids, parcels["GEOID10"] == block_ids["_block"], "left")
-    by_parcel = rows_by_parcel(placed, F.col("_block").isNull())
-    by_building = rows_by_parcel(buildings, F.col("residential_units").isNull())
-    p, b = by_parcel.alias("p"), by_building.alias("b")
-    inventory = p.join(b, F.col("p.parcel_id") == F.col("b.parcel_id"), "full").agg(
-        F.sum("p.flagged").alias("unmatched_block"),
-        F.sum("p.repeats").alias("parcel_repeats"),
-        F.sum((F.col("p.n") > 1).cast("long")).alias("repeated_id"),
-        F.sum("b.flagged").alias("null_units"),
-        F.sum(F.when(F.col("p.n").isNull(), F.col("b.n"))).alias("unmatched_parcel"),
-        F.sum("b.repeats").alias("building_repeats"),
+    tasks = task_count(parcels, buildings)
+    # equal parcels name the same block, so they are grouped where their block is looked up
+    block_ids = est.select(F.col("GEOID10").alias("_block")).repartition(tasks, "_block").distinct()
+    placed = equal_rows(parcels, tasks, "GEOID10").join(block_ids, F.col("GEOID10") == F.col("_block"), "left")
+    # an id that very many buildings share, such as one for unknown parcels, is summed in shares first
+    shares = buildings.withColumn("_share", F.pmod(F.xxhash64(*buildings.columns), F.lit(tasks)))
+    by_parcel = (placed.select("parcel_id", F.col("_n").alias("p_rows"), (F.col("_n") - 1).alias("p_repeats"),
+                               F.when(F.col("_block").isNull(), F.col("_n")).alias("p_flagged"))
+                 .unionByName(equal_rows(shares, tasks, "parcel_id", "_share").groupBy("parcel_id", "_share")
+                              .agg(F.sum("_n").alias("b_rows"), F.sum(F.col("_n") - 1).alias("b_repeats"),
+                                   F.sum(F.when(F.col("residential_units").isNull(), F.col("_n"))).alias("b_flagged"))
+                              .drop("_share"), allowMissingColumns=True)
+                 .repartition(tasks, "parcel_id").groupBy("parcel_id")
+                 .agg(*[F.sum(f"{t}_{c}").alias(f"{t}_{c}") for t in "pb" for c in ("rows", "repeats", "flagged")]))
+    inventory = by_parcel.agg(
+        F.sum("p_flagged").alias("unmatched_block"),
+        F.sum("p_repeats").alias("parcel_repeats"),
+        F.sum((F.col("p_rows") > 1).cast("long")).alias("repeated_id"),
+        F.sum("b_flagged").alias("null_units"),
+        F.sum(F.when(F.col("p_rows").isNull() | F.col("parcel_id").isNull(), F.col("b_rows"))).alias("unmatched_parcel"),
+        F.sum("b_repeats").alias("building_repeats"),
     )
 
     repeated_block = (lookup.groupBy("GEOID10").agg(F.count(F.lit(1)).alias("c")).where("c > 1")
