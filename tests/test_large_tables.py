@@ -6,13 +6,15 @@ import re
 
 import pytest
 
-from apportion.plans import housing, reports
+from apportion.plans import geometry, housing, reports
 from apportion.sources import tables
 
 
 @pytest.mark.parametrize("query,table,key", [
     (reports.validate_inputs, "buildings", "parcel_id"),
     (housing.housing_stock_by_year, "buildings", "parcel_id"),
+    (geometry.tag_parcels_with_block, "parcel_points", "parcel_id"),
+    (geometry.tag_parcels_with_zone, "parcel_points", "parcel_id"),
 ])
 def test_tasks_follow_the_table(spark, data_root, monkeypatch, query, table, key):
     folder = f"{data_root}/sf0.001"
